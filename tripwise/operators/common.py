@@ -1,0 +1,28 @@
+"""Small helpers shared by operators: bounded broadcast and deduplication."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be shipped to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
+    table; above the bound the join falls back to a shuffle join, where adaptive
+    execution can still split skewed keys.
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Keep one row per key, for tables whose rows equal in the key are whole-row copies."""
+    return df.dropDuplicates(list(keys))
