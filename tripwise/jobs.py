@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwise.operators import cards
 from tripwise.operators import catalog as cat
 from tripwise.operators import clickstream as clicks
+from tripwise.operators import customers as cust
+from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
 from tripwise.plans import personalize
 from tripwise.sources.tables import read_table
@@ -76,3 +79,87 @@ def attach_last_viewed(spark: SparkSession, folder: str) -> DataFrame:
     s = read_table(spark, folder, "searches").select("request_id", "seq", "ts", "customer_id")
     out = clicks.attach_last_viewed(s, read_table(spark, folder, "hotel_views"))
     return out.select("request_id", "customer_id", "session_data", "viewed_seq")
+
+
+def _searches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "searches")
+
+
+def _answered(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct searches with their last view (the as-of lookup)."""
+    s = _searches(spark, folder).select("request_id", "seq", "ts", "customer_id", "location")
+    return clicks.attach_last_viewed(s, read_table(spark, folder, "hotel_views"))
+
+
+def attach_profile(spark: SparkSession, folder: str) -> DataFrame:
+    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
+    return cust.attach_profile(s, read_table(spark, folder, "profiles"))
+
+
+def attach_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
+    return cust.attach_preferences(s, read_table(spark, folder, "preferences"))
+
+
+def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return cust.customer_overview(
+        read_table(spark, folder, "profiles"),
+        read_table(spark, folder, "preferences"),
+        read_table(spark, folder, "past_trips"),
+    )
+
+
+def enrich_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return personalize.enrich_searches(
+        _searches(spark, folder),
+        read_table(spark, folder, "hotel_views"),
+        read_table(spark, folder, "profiles"),
+        read_table(spark, folder, "preferences"),
+    )
+
+
+def searches_without_prior_view(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.searches_without_prior_view(_answered(spark, folder))
+
+
+def last_viewed_outside_destination(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.last_viewed_outside_destination(_answered(spark, folder), _hotels(spark, folder))
+
+
+def approx_distinct_viewers_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.approx_distinct_viewers_by_hotel(read_table(spark, folder, "hotel_views"))
+
+
+def approx_distinct_searchers_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.approx_distinct_searchers_by_location(_searches(spark, folder))
+
+
+def searches_without_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
+    return rep.searches_without_hotels(s, _hotels(spark, folder))
+
+
+def searches_missing_customer_data(spark: SparkSession, folder: str) -> DataFrame:
+    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
+    return rep.searches_missing_customer_data(
+        s, read_table(spark, folder, "profiles"), read_table(spark, folder, "preferences")
+    )
+
+
+def slice_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.slice_control_totals(
+        personalize_searches_minimum(spark, folder), read_table(spark, folder, "hotel_views"), _hotels(spark, folder)
+    )
+
+
+def location_match_report(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.location_match_report(_searches(spark, folder), _hotels(spark, folder))
+
+
+def feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.feedback_summary(read_table(spark, folder, "feedback"))
+
+
+def search_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
+    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
+    return cards.search_hotel_cards(cat.attach_hotels(s, _hotels(spark, folder)))
