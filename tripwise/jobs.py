@@ -13,6 +13,7 @@ from tripwise.operators import cards
 from tripwise.operators import catalog as cat
 from tripwise.operators import clickstream as clicks
 from tripwise.operators import customers as cust
+from tripwise.operators import ingest as ing
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
 from tripwise.plans import personalize
@@ -163,3 +164,47 @@ def feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
 def search_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
     return cards.search_hotel_cards(cat.attach_hotels(s, _hotels(spark, folder)))
+
+
+def read_event_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.read_event_topics(read_table(spark, folder, "topic_log"))
+
+
+def route_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.route_by_topic(read_table(spark, folder, "topic_log"))
+
+
+def ingest_legacy_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.ingest_legacy_messages(read_table(spark, folder, "topic_log"))
+
+
+def ingest_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.ingest_search_requests(read_table(spark, folder, "topic_log"))
+
+
+def ingest_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.ingest_activity(read_table(spark, folder, "topic_log"))
+
+
+def ingest_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.ingest_feedback(read_table(spark, folder, "topic_log"))
+
+
+def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.ingest_reconciliation(ing.classify_records(read_table(spark, folder, "topic_log")))
+
+
+def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.ingest_responses(read_table(spark, folder, "response_log"))
+
+
+def generation_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.generation_error_summary(ing.ingest_responses(read_table(spark, folder, "response_log")))
+
+
+def dedupe_responses_by_request(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.dedupe_responses_by_request(ing.classify_responses(read_table(spark, folder, "response_log")))
+
+
+def hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.hotel_cards(ing.ingest_responses(read_table(spark, folder, "response_log")))
