@@ -16,7 +16,11 @@ from tripwise.operators import customers as cust
 from tripwise.operators import ingest as ing
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
-from tripwise.plans import personalize
+from tripwise.functions.generators import stand_in_factory
+from tripwise.plans import answers, personalize
+from tripwise.session import new_run_dir
+from tripwise.sources import broker
+from tripwise.sources.broker import Broker
 from tripwise.sources.tables import read_table
 
 
@@ -208,3 +212,71 @@ def dedupe_responses_by_request(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
     return cards.hotel_cards(ing.ingest_responses(read_table(spark, folder, "response_log")))
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return new_run_dir(spark, name)
+
+
+def _dims(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "profiles"), read_table(spark, folder, "preferences")
+
+
+def render_itinerary_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    profiles, preferences = _dims(spark, folder)
+    prompts = answers.itinerary_prompts(_searches(spark, folder), read_table(spark, folder, "hotel_views"),
+                                        profiles, preferences)
+    return prompts.select("request_id", "prompt")
+
+
+def generate_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    """Itineraries from the offline stand-in generator, written once under the state root."""
+    profiles, preferences = _dims(spark, folder)
+    prompts = answers.itinerary_prompts(_searches(spark, folder), read_table(spark, folder, "hotel_views"),
+                                        profiles, preferences)
+    out = answers.generate_once(prompts, stand_in_factory, f"{_run_dir(spark, 'generate')}/generated",
+                                spark.sparkContext.defaultParallelism)
+    return out.select("request_id", "itinerary", "error")
+
+
+def _answer(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "answer")
+    profiles, preferences = _dims(spark, folder)
+    return answers.answer_searches(
+        _searches(spark, folder),
+        read_table(spark, folder, "hotel_views"),
+        _hotels(spark, folder),
+        profiles,
+        preferences,
+        stand_in_factory,
+        run,
+        sink=Broker(folder=f"{run}/search_responses"),
+        parallelism=spark.sparkContext.defaultParallelism,
+    )
+
+
+def answer_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship job with the offline stand-in generator; responses are also published."""
+    return _answer(spark, folder)
+
+
+def publish_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return broker.publish_responses(_answer(spark, folder))
+
+
+def _published(spark: SparkSession, name: str, messages: DataFrame) -> DataFrame:
+    sink = Broker(folder=f"{_run_dir(spark, name)}/topic")
+    broker.write_messages(messages, sink)
+    return spark.read.parquet(sink.folder).select("topic", "timestamp", "value")
+
+
+def publish_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "publish-clicks", broker.publish_clicks(read_table(spark, folder, "hotel_views")))
+
+
+def publish_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "publish-searches", broker.publish_search_requests(_searches(spark, folder)))
+
+
+def publish_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "publish-feedback", broker.publish_feedback(read_table(spark, folder, "feedback")))
