@@ -17,11 +17,16 @@ from tripwise.operators import ingest as ing
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
 from tripwise.functions.generators import stand_in_factory
-from tripwise.plans import answers, personalize
+from tripwise.plans import answers, consuming, maintenance, personalize
+from tripwise.plans import ingest as ing_plan
 from tripwise.session import new_run_dir
 from tripwise.sources import broker
 from tripwise.sources.broker import Broker
-from tripwise.sources.tables import read_table
+from tripwise.sources import positions
+from tripwise.sources.tables import read_table, stream_table
+from tripwise.streaming import last_viewed as lv
+from tripwise.streaming import services
+from tripwise.streaming.runner import read_batches, run_available
 
 
 def _hotels(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,3 +285,103 @@ def publish_search_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, "publish-feedback", broker.publish_feedback(read_table(spark, folder, "feedback")))
+
+
+# --- jobs that keep state: runs go to fresh folders below the session's state root ---
+
+
+def ingest_event_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the broker log and write typed searches, views, feedback and rejects."""
+    out = _run_dir(spark, "ingest")
+    written = ing_plan.ingest_event_topics(read_table(spark, folder, "topic_log"), out)
+    return ing.outcomes(written)
+
+
+def backfill_last_viewed_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.backfill_last_viewed_by_day(
+        _searches(spark, folder), read_table(spark, folder, "hotel_views"), _run_dir(spark, "backfill")
+    )
+
+
+def read_new_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """First run of a new consumer: starts at the end of every partition and commits it."""
+    return positions.deliver(read_table(spark, folder, "response_log"), _run_dir(spark, "responses-position"))
+
+
+def consume_search_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """First run of a new response reader: commits the end of the log and returns nothing new."""
+    run = _run_dir(spark, "consume")
+    return consuming.consume_search_responses(read_table(spark, folder, "response_log"), run)
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return stream_table(spark, folder, name)
+
+
+def stream_last_viewed(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "stream-last-viewed")
+    events = lv.view_events(_stream(spark, folder, "hotel_views")).unionByName(
+        lv.search_events(_stream(spark, folder, "searches"))
+    )
+    run_available(lv.stream_last_viewed(events), f"{run}/checkpoint", f"{run}/out")
+    return spark.read.parquet(f"{run}/out").select("request_id", "customer_id", "session_data", "viewed_seq")
+
+
+def stream_personalize_searches_minimum(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "stream-minimum")
+    answers_stream = services.personalize_stream(
+        _stream(spark, folder, "searches"), _stream(spark, folder, "hotel_views"), _hotels(spark, folder)
+    )
+    run_available(answers_stream, f"{run}/checkpoint", f"{run}/out")
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_click_history(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "stream-history")
+    services.run_click_history(_stream(spark, folder, "hotel_views"), f"{run}/history", f"{run}/checkpoint")
+    return maintenance.click_history_table(spark, f"{run}/history")
+
+
+def stream_ingest_event_topics(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "stream-ingest")
+    services.run_ingest(_stream(spark, folder, "topic_log"), f"{run}/out", f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/out/outcomes")
+
+
+def stream_dedupe_responses(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "stream-dedupe")
+    run_available(services.dedupe_responses_stream(_stream(spark, folder, "response_log")),
+                  f"{run}/checkpoint", f"{run}/out")
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "stream-cards")
+    services.run_hotel_cards(_stream(spark, folder, "response_log"), f"{run}/out", f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/out/cards")
+
+
+def _stream_responses(spark: SparkSession, folder: str, catalog) -> DataFrame:
+    run = _run_dir(spark, "stream-responses")
+    profiles, preferences = _dims(spark, folder)
+    services.run_search_responses(
+        _stream(spark, folder, "topic_log"),
+        catalog,
+        profiles,
+        preferences,
+        stand_in_factory,
+        f"{run}/out",
+        f"{run}/checkpoint",
+        sink=Broker(folder=f"{run}/search_responses"),
+    )
+    return read_batches(spark, f"{run}/out/responses")
+
+
+def stream_search_responses(spark: SparkSession, folder: str) -> DataFrame:
+    hotels = _hotels(spark, folder)
+    return _stream_responses(spark, folder, lambda: hotels)
+
+
+def stream_answers_with_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Like the streaming backend, but the catalog folder is read again for every micro-batch."""
+    return _stream_responses(spark, folder, lambda: _hotels(spark, folder))
