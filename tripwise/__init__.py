@@ -9,3 +9,19 @@ compose in batch and on streams.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions run by ``mapInPandas`` and ``applyInPandasWithState`` are pickled on the
+    driver; by value, executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
