@@ -36,6 +36,8 @@ CASES = {
     "search_hotel_cards": cards.SEARCH_HOTEL_CARDS_SQL,
     "read_event_topics": ingest.READ_EVENT_TOPICS_SQL,
     "route_by_topic": ingest.ROUTE_BY_TOPIC_SQL,
+    "destination_demand_by_day": reports.DESTINATION_DEMAND_BY_DAY_SQL,
+    "recommendation_match_by_location": reports.RECOMMENDATION_MATCH_BY_LOCATION_SQL,
     "stream_last_viewed": clickstream.ATTACH_LAST_VIEWED_SQL,
     "stream_click_history": clickstream.CLICK_HISTORY_SQL,
     "stream_personalize_searches_minimum": personalize.PERSONALIZE_SEARCHES_MINIMUM_SQL,

@@ -60,17 +60,15 @@ def _token_as_json(t: Column) -> Column:
     )
 
 
-def legacy_as_json(text: Column) -> Column:
-    """JSON text for a Python dict display, or null when ``text`` is not one."""
+def _legacy_tokens_as_json(text: Column) -> Column:
+    """The token-wise JSON rewrite of ``text``, or null when ``text`` is not all tokens."""
     tokens = F.regexp_extract_all(text, F.lit(LEGACY_TOKEN), F.lit(0))
     whole = F.array_join(tokens, "") == text
-    converted = F.array_join(F.transform(tokens, _token_as_json), "")
-    return F.when(whole & is_json_object(converted), converted)
+    return F.when(whole, F.array_join(F.transform(tokens, _token_as_json), ""))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as one JSON object (and ends with its closing brace)."""
-    parsed = F.try_parse_json(text)
+def _object(parsed: Column, text: Column) -> Column:
+    """True when ``parsed`` is a JSON object and ``text`` ends with its closing brace."""
     return (
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT")
@@ -78,6 +76,29 @@ def is_json_object(text: Column) -> Column:
     ).eqNullSafe(True)
 
 
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` parses as one JSON object (and ends with its closing brace)."""
+    return _object(F.try_parse_json(text), text)
+
+
+def legacy_as_json(text: Column) -> Column:
+    """JSON text for a Python dict display, or null when ``text`` is not one."""
+    converted = _legacy_tokens_as_json(text)
+    return F.when(is_json_object(converted), converted)
+
+
+def parse_payload(text: Column) -> Column:
+    """The payload as a variant: a JSON object as is, legacy text rewritten, else null.
+
+    Each text is parsed once; the legacy rewrite is only parsed when the text itself
+    is not a JSON object.
+    """
+    direct = F.try_parse_json(text)
+    converted = _legacy_tokens_as_json(text)
+    rewritten = F.try_parse_json(converted)
+    return F.when(_object(direct, text), direct).when(_object(rewritten, converted), rewritten)
+
+
 def payload_json(text: Column) -> Column:
     """The JSON object text of a payload: JSON as is, legacy text converted, else null."""
     return F.when(is_json_object(text), text).otherwise(legacy_as_json(text))

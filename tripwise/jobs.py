@@ -385,3 +385,11 @@ def stream_search_responses(spark: SparkSession, folder: str) -> DataFrame:
 def stream_answers_with_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Like the streaming backend, but the catalog folder is read again for every micro-batch."""
     return _stream_responses(spark, folder, lambda: _hotels(spark, folder))
+
+
+def destination_demand_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.destination_demand_by_day(srch.distinct_searches(_searches(spark, folder)))
+
+
+def recommendation_match_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.recommendation_match_by_location(_answered(spark, folder), _hotels(spark, folder))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import offer_struct, price_text
-from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, fits
 from tripwise.schemas import OFFERS
 
 CATALOG_COLUMNS = ["Location", "Hotel", "Price", "Room_Size"]
@@ -87,7 +87,7 @@ def attach_hotels(
     offers = offers_by_location(hotels).where(F.col("Location").isNotNull()).select(
         F.col("Location").alias("_loc"), F.col("hotels").alias("_hotels")
     )
-    if not hotels.isStreaming and bounded_broadcast(hotels, max_broadcast_rows) is not hotels:
+    if fits(hotels, max_broadcast_rows):
         offers = F.broadcast(offers)
     joined = searches.join(offers, F.col(location_col) == F.col("_loc"), "left")
     return joined.drop("_loc").withColumn(

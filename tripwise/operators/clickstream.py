@@ -111,17 +111,16 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         F.lit(None).cast("struct<seq:bigint,hotel:string>").alias("_view"),
         F.struct(*search_cols).alias("_search"),
     )
-    events = (
-        view_rows.unionByName(search_rows)
-        .repartition("customer_id", "_b")
-        .dropDuplicates(["customer_id", "_b", "_k", "seq", "_rid"])
-    )
-    in_bucket = Window.partitionBy("customer_id", "_b").orderBy("ts", "_k", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    events = view_rows.unionByName(search_rows).repartition("customer_id", "_b")
+    # Ordered by (ts, kind, seq, request_id), redelivered copies of a search are
+    # adjacent, so one sort serves both the running lookup and the deduplication.
+    order = Window.partitionBy("customer_id", "_b").orderBy("ts", "_k", "seq", "_rid")
     answered = (
-        events.withColumn("_near", F.last("_view", ignorenulls=True).over(in_bucket))
-        .where(F.col("_k") == SEARCH)
+        events.withColumn(
+            "_near", F.last("_view", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        .withColumn("_prev", F.lag("_rid").over(order))
+        .where((F.col("_k") == SEARCH) & ~F.col("_prev").eqNullSafe(F.col("_rid")))
         .select("customer_id", "_b", "_search", "_near")
     )
 

@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return not df.isStreaming and df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_sources_fit(df: DataFrame, sources: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS):
+    """Broadcast ``df`` (derived from ``sources`` with no more rows than they have together)
+    when every source fits, checked on the sources so the derivation is not run twice."""
+    if all(fits(s, max_rows) for s in sources):
+        return F.broadcast(df)
+    return df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 

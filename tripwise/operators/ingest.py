@@ -78,8 +78,7 @@ def classify_records(messages: DataFrame) -> DataFrame:
     variant) and the typed fields of all three kinds. Callers project what they need.
     """
     records = distinct_records(messages)
-    payload = wire.payload_json(utf8_text("value"))
-    parsed = records.withColumn("_v", F.try_parse_json(payload))
+    parsed = records.withColumn("_v", wire.parse_payload(utf8_text("value")))
     v = F.col("_v")
     has = {k: wire.has_key(v, k) for k in ["customer_id", "hotel_viewed", "location", "guests", *FEEDBACK_KEYS]}
     customer_ok = has["customer_id"] & ~wire.is_null_value(v, "customer_id")

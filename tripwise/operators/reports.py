@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators.catalog import ATTACH_HOTELS_SQL
 from tripwise.operators.clickstream import ATTACH_LAST_VIEWED_SQL
-from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_sources_fit
 
 # Relative standard deviation of the distinct-count sketches: estimates stay well
 # within 5% of the exact count.
@@ -26,8 +26,9 @@ def last_viewed_outside_destination(
     answered: DataFrame, hotels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Searches whose last-viewed hotel is not in the catalog at the searched location."""
-    pairs = bounded_broadcast(
-        hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel")).distinct(), max_broadcast_rows
+    pairs = broadcast_if_sources_fit(
+        hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel")).distinct(), [hotels],
+        max_broadcast_rows,
     )
     recommended = answered.where(F.col("session_data").isNotNull())
     outside = recommended.join(
@@ -58,8 +59,9 @@ def searches_without_hotels(
     searches: DataFrame, hotels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Searches whose location is null or equals no catalog Location exactly."""
-    locations = bounded_broadcast(
-        hotels.select(F.col("Location").alias("_loc")).where(F.col("_loc").isNotNull()).distinct(), max_broadcast_rows
+    locations = broadcast_if_sources_fit(
+        hotels.select(F.col("Location").alias("_loc")).where(F.col("_loc").isNotNull()).distinct(), [hotels],
+        max_broadcast_rows,
     )
     return searches.join(locations, F.col("location") == F.col("_loc"), "left_anti").select("request_id", "location")
 
@@ -69,13 +71,14 @@ def searches_missing_customer_data(searches: DataFrame, profiles: DataFrame, pre
     """Searches whose customer lacks a profile or preferences, with which one exists."""
     p = profiles.select(F.col("customer_id").alias("_pid"))
     h = preferences.select(F.col("customer_id").alias("_hid"))
-    ids = bounded_broadcast(
+    ids = broadcast_if_sources_fit(
         p.join(h, p["_pid"] == h["_hid"], "full").select(
             F.coalesce("_pid", "_hid").alias("_cid"),
             F.col("_pid").isNotNull().alias("_hp"),
             F.col("_hid").isNotNull().alias("_hh"),
         ),
-        max_broadcast_rows,
+        [profiles, preferences],
+        max_broadcast_rows // 2,
     )
     flagged = searches.join(ids, searches["customer_id"] == ids["_cid"], "left").select(
         "request_id",
@@ -138,7 +141,8 @@ def location_match_report(
     """
     catalog = hotels.select(F.col("Location").alias("_loc")).where(F.col("_loc").isNotNull()).distinct()
     unmatched = searches.where(F.col("location").isNotNull()).join(
-        bounded_broadcast(catalog, max_broadcast_rows), F.col("location") == F.col("_loc"), "left_anti"
+        broadcast_if_sources_fit(catalog, [hotels], max_broadcast_rows), F.col("location") == F.col("_loc"),
+        "left_anti",
     )
     counts = unmatched.groupBy("location").agg(F.count_distinct("request_id").alias("searches"))
     keys = catalog.select(
@@ -149,7 +153,7 @@ def location_match_report(
         ).alias("_key"),
     )
     matched = counts.withColumn("_norm", normalize_place(F.col("location"))).join(
-        bounded_broadcast(keys, max_broadcast_rows), F.col("_norm") == F.col("_key"), "left"
+        broadcast_if_sources_fit(keys, [hotels], max_broadcast_rows // 2), F.col("_norm") == F.col("_key"), "left"
     )
     return matched.groupBy("location", "searches").agg(
         F.sort_array(F.collect_set("_loc")).alias("candidates")
@@ -272,3 +276,66 @@ APPROX_DISTINCT_SEARCHERS_BY_LOCATION_EXACT_SQL = """
 SELECT location, CAST(count(DISTINCT customer_id) AS DOUBLE) AS searchers_estimate
 FROM searches WHERE location IS NOT NULL AND customer_id IS NOT NULL GROUP BY location
 """
+
+
+def destination_demand_by_day(searches: DataFrame) -> DataFrame:
+    """Per searched location and UTC day: searches, business share, searchers and mean stay.
+
+    Counts are exact; the distinct searcher count is a two-phase aggregation, so a hot
+    destination is reduced map-side before the shuffle.
+    """
+    return (
+        searches.where(F.col("location").isNotNull())
+        .groupBy("location", F.to_date("ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.count(F.when(F.col("guests") == 1, 1)).alias("business_searches"),
+            F.count_distinct("customer_id").alias("searchers"),
+            F.avg(F.datediff("check_out_date", "check_in_date")).alias("mean_nights"),
+        )
+    )
+
+
+def recommendation_match_by_location(answered: DataFrame, hotels: DataFrame,
+                                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per searched location: searches, how many carry a last-viewed hotel, and how many of
+    those hotels the catalog offers at that location. ``answered`` comes from
+    ``attach_last_viewed`` and carries ``location``."""
+    pairs = broadcast_if_sources_fit(
+        hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel"), F.lit(True).alias("_in"))
+        .distinct(),
+        [hotels],
+        max_broadcast_rows,
+    )
+    flagged = answered.where(F.col("location").isNotNull()).join(
+        pairs, (F.col("location") == F.col("_loc")) & (F.col("session_data") == F.col("_hotel")), "left"
+    )
+    return flagged.groupBy("location").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count(F.col("session_data")).alias("with_recommendation"),
+        F.count(F.col("_in")).alias("recommendation_in_catalog"),
+    )
+
+
+DESTINATION_DEMAND_BY_DAY_SQL = """
+SELECT location, CAST(ts AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS searches,
+       CAST(count(*) FILTER (WHERE guests = 1) AS BIGINT) AS business_searches,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS searchers,
+       avg(check_out_date - check_in_date) AS mean_nights
+FROM (SELECT DISTINCT * FROM searches) s
+WHERE location IS NOT NULL
+GROUP BY location, CAST(ts AS DATE)
+"""
+
+RECOMMENDATION_MATCH_BY_LOCATION_SQL = f"""
+WITH lv AS ({ATTACH_LAST_VIEWED_SQL}),
+s AS (SELECT DISTINCT request_id, location FROM searches WHERE location IS NOT NULL)
+SELECT s.location,
+       CAST(count(*) AS BIGINT) AS searches,
+       CAST(count(lv.session_data) AS BIGINT) AS with_recommendation,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM hotels h
+            WHERE h.Location = s.location AND h.Hotel = lv.session_data)) AS BIGINT) AS recommendation_in_catalog
+FROM s JOIN lv USING (request_id)
+GROUP BY s.location
+"""
