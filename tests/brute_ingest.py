@@ -1,4 +1,4 @@
-"""Row-by-row reference classification of broker records, for tests only.
+"""Row-by-row classification of broker records in plain Python, for tests only.
 
 Uses ``json`` and ``ast.parse`` (a parser; nothing is evaluated).
 """

@@ -26,14 +26,14 @@ def case(request, spark):
     classified.unpersist()
 
 
-def test_every_record_gets_the_reference_outcome(case):
+def test_every_record_gets_the_brute_force_outcome(case):
     folder, classified = case
     expected = {(t, p, o): B.classify(t, v)[:2] for t, p, o, _, v in _records(folder)}
     got = {(r.topic, r.partition, r.offset): (r.kind, r.reason) for r in ing.outcomes(classified).collect()}
     assert got == expected
 
 
-def test_typed_tables_match_the_reference(case):
+def test_typed_tables_match_the_brute_force_rows(case):
     folder, classified = case
     want_s, want_v, want_f = [], [], []
     for t, p, o, ts, v in _records(folder):
