@@ -71,3 +71,19 @@ def test_sketches_stay_within_five_percent(spark, folder):
         assert set(got) == set(want)
         for key, n in want.items():
             assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
+
+
+def test_backfill_resumes_at_the_first_unfinished_day(spark, tmp_path):
+    from tripwise.plans.maintenance import backfill_last_viewed_by_day
+    from tripwise.sources.tables import read_table
+    from tripwise.streaming.runner import committed_children
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    searches, views = read_table(spark, path, "searches"), read_table(spark, path, "hotel_views")
+    work = str(tmp_path / "backfill")
+    backfill_last_viewed_by_day(searches, views, work, max_days=5)
+    first = committed_children(spark, work, "day=")
+    assert len(first) == 5
+    result = backfill_last_viewed_by_day(searches, views, work)
+    assert set(first) < set(committed_children(spark, work, "day="))
+    assert_same(result, path, clickstream.ATTACH_LAST_VIEWED_SQL)

@@ -8,12 +8,14 @@ plans and streaming modules, which take DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.operators import cards
 from tripwise.operators import catalog as cat
 from tripwise.operators import clickstream as clicks
 from tripwise.operators import customers as cust
 from tripwise.operators import ingest as ing
+from tripwise.operators import itinerary as itin
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
 from tripwise.functions.generators import stand_in_factory
@@ -23,6 +25,7 @@ from tripwise.session import new_run_dir
 from tripwise.sources import broker
 from tripwise.sources.broker import Broker
 from tripwise.sources import positions
+from tripwise.schemas import TOPIC_ACTIVITY
 from tripwise.sources.tables import read_table, stream_table
 from tripwise.streaming import last_viewed as lv
 from tripwise.streaming import services
@@ -74,7 +77,10 @@ def attach_hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_hotel_views(spark: SparkSession, folder: str) -> DataFrame:
-    return clicks.dedupe_hotel_views(read_table(spark, folder, "hotel_views"))
+    """Writes the deduplicated views below the state root and returns the written table."""
+    path = f"{new_run_dir(spark, 'hotel-views')}/hotel_views"
+    clicks.dedupe_hotel_views(read_table(spark, folder, "hotel_views")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def click_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +181,13 @@ def search_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
     return cards.search_hotel_cards(cat.attach_hotels(s, _hotels(spark, folder)))
 
 
+def _topic_log(spark: SparkSession, folder: str) -> Broker:
+    return Broker(folder=folder, glob="topic_log.parquet")
+
+
 def read_event_topics(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.read_event_topics(read_table(spark, folder, "topic_log"))
+    """Both event topics through the broker's file replay source, one row per record."""
+    return ing.distinct_records(broker.read_topics(spark, _topic_log(spark, folder)))
 
 
 def route_by_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,16 +198,27 @@ def ingest_legacy_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ing.ingest_legacy_messages(read_table(spark, folder, "topic_log"))
 
 
+def _ingest_topics(spark: SparkSession, folder: str, activity: bool) -> str:
+    """Ingest one side of the log into typed tables and a reject table; returns their folder."""
+    out = _run_dir(spark, "ingest")
+    log = read_table(spark, folder, "topic_log")
+    side = F.col("topic").eqNullSafe(TOPIC_ACTIVITY)
+    ing_plan.ingest_event_topics(log.where(side if activity else ~side), out)
+    return out
+
+
 def ingest_search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.ingest_search_requests(read_table(spark, folder, "topic_log"))
+    """Typed searches; rejects of the search topics are written next to them."""
+    return spark.read.parquet(f"{_ingest_topics(spark, folder, False)}/searches")
 
 
 def ingest_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.ingest_activity(read_table(spark, folder, "topic_log"))
+    """Typed hotel views; feedback and rejects of the activity topic are written next to them."""
+    return spark.read.parquet(f"{_ingest_topics(spark, folder, True)}/hotel_views")
 
 
 def ingest_feedback(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.ingest_feedback(read_table(spark, folder, "topic_log"))
+    return spark.read.parquet(f"{_ingest_topics(spark, folder, True)}/feedback")
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +249,16 @@ def _dims(spark: SparkSession, folder: str):
     return read_table(spark, folder, "profiles"), read_table(spark, folder, "preferences")
 
 
+def build_itinerary_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each search's itinerary context: trip type, last viewed hotel, trip details, profile, preferences."""
+    s = _searches(spark, folder).select(*answers.SEARCH_FIELDS)
+    with_view = clicks.attach_last_viewed(s, read_table(spark, folder, "hotel_views"))
+    labelled = srch.classify_trip_type(with_view)
+    profiles, preferences = _dims(spark, folder)
+    enriched = cust.attach_customer(labelled, profiles, preferences)
+    return itin.build_itinerary_context(enriched).select("request_id", "context")
+
+
 def render_itinerary_prompts(spark: SparkSession, folder: str) -> DataFrame:
     profiles, preferences = _dims(spark, folder)
     prompts = answers.itinerary_prompts(_searches(spark, folder), read_table(spark, folder, "hotel_views"),

@@ -86,58 +86,98 @@ def click_history_table(spark: SparkSession, root: str) -> DataFrame | None:
     return None if chunks is None else history_from_chunks(chunks)
 
 
+def _prepare_days(searches: DataFrame, views: DataFrame, path: str, bucket: str) -> DataFrame:
+    """Within-day answers and each customer's last view per day, for all days in one pass.
+
+    Keying the as-of lookup by ``(customer, day)`` confines it to each day's views.
+    Rows: ``_part`` = ``answer`` (per search) or ``last`` (per customer and day).
+    """
+    spark = searches.sparkSession
+    if committed_children(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]):
+        return spark.read.parquet(path)
+
+    def day_key(df):
+        return df.withColumn("_cust", F.col("customer_id")).withColumn("_day", F.to_date("ts")).withColumn(
+            "customer_id", F.when(F.col("customer_id").isNotNull(), F.struct("customer_id", "_day"))
+        )
+
+    s = day_key(searches.select("request_id", "seq", "ts", "customer_id"))
+    v = day_key(views.select("seq", "ts", "customer_id", "hotel_viewed"))
+    answered = attach_last_viewed(s, v, bucket).select(
+        F.lit("answer").alias("_part"), "_day", "request_id", F.col("_cust").alias("customer_id"),
+        "session_data", "viewed_seq", F.lit(None).cast("string").alias("hotel_viewed"),
+        F.lit(None).cast("timestamp").alias("viewed_at"), F.lit(None).cast("bigint").alias("seq"),
+    )
+    last = merge_last_viewed(None, v.drop("customer_id").withColumnRenamed("_cust", "customer_id")
+                             .withColumn("customer_id", F.struct("customer_id", "_day")))
+    last = last.select(
+        F.lit("last").alias("_part"), F.col("customer_id._day").alias("_day"),
+        F.lit(None).cast("string").alias("request_id"), F.col("customer_id.customer_id").alias("customer_id"),
+        F.lit(None).cast("string").alias("session_data"), F.lit(None).cast("bigint").alias("viewed_seq"),
+        "hotel_viewed", "viewed_at", "seq",
+    )
+    answered.unionByName(last).write.mode("append").partitionBy("_day").parquet(path)
+    return spark.read.parquet(path)
+
+
 def backfill_last_viewed_by_day(
-    searches: DataFrame, views: DataFrame, work_dir: str, bucket: str = DEFAULT_BUCKET
+    searches: DataFrame,
+    views: DataFrame,
+    work_dir: str,
+    bucket: str = DEFAULT_BUCKET,
+    max_days: int | None = None,
 ) -> DataFrame:
     """Answer searches day by day (UTC dates of ``ts``), carrying each customer's last view.
 
-    Each day is one atomic write holding that day's answers and the carried state
-    after it; a rerun skips committed days and resumes at the first unfinished one.
-    Within a day, answers come from the day's own views where one precedes the search,
-    else from the carried state. The list of days is bounded by the time span, not
-    by the data volume.
+    Within a day, a search gets the last view of that day at or before it, else the
+    view carried over from earlier days; then the carried state takes the day's last
+    view per customer. The within-day work for all days runs first, in parallel; the
+    daily loop then only joins the carried state and commits, per day, one atomic
+    write holding that day's answers and the state after it. A rerun skips committed
+    days and resumes at the first unfinished one. The list of days is bounded by the
+    time span, not by the data volume. ``max_days`` bounds how many unfinished days
+    one call processes (for scheduled catch-up runs); the answers returned are those of
+    the committed days.
     """
     spark = searches.sparkSession
-    day = F.to_date("ts")
-    days = sorted(
-        r[0]
-        for r in searches.select(day.alias("d")).union(views.select(day.alias("d"))).distinct().collect()
-        if r[0] is not None
-    )
+    processed = 0
+    prepared = _prepare_days(searches, views, f"{work_dir}/prepared", bucket)
+    days = sorted(r[0] for r in prepared.select("_day").distinct().collect() if r[0] is not None)
     state = None
     for d in days:
-        folder = f"{work_dir}/day={d.isoformat()}"
-        done = committed_children(spark, work_dir, f"day={d.isoformat()}")
-        if done:
+        name = f"day={d.isoformat()}"
+        folder = f"{work_dir}/{name}"
+        if committed_children(spark, work_dir, name):
             state = spark.read.parquet(folder).where(F.col("_part") == "state").select(*LAST_VIEWED_COLUMNS)
             continue
-        day_searches = searches.where(day == F.lit(d)).select("request_id", "seq", "ts", "customer_id")
-        day_views = views.where(day == F.lit(d))
-        answered = attach_last_viewed(day_searches, day_views, bucket)
+        if max_days is not None and processed >= max_days:
+            break
+        processed += 1
+        today = prepared.where(F.col("_day") == F.lit(d))
+        answered = today.where(F.col("_part") == "answer")
         if state is not None:
             carried = state.select(
                 F.col("customer_id").alias("_cid"), F.col("hotel_viewed").alias("_ch"), F.col("seq").alias("_cs")
             )
             answered = answered.join(carried, answered["customer_id"] == carried["_cid"], "left")
             use_carried = F.col("viewed_seq").isNull()
-            answered = answered.select(
-                "request_id",
-                "customer_id",
-                F.when(use_carried, F.col("_ch")).otherwise(F.col("session_data")).alias("session_data"),
-                F.when(use_carried, F.col("_cs")).otherwise(F.col("viewed_seq")).alias("viewed_seq"),
-            )
-        new_state = merge_last_viewed(state, day_views)
-        answers_part = answered.select(
+            answered = answered.withColumn(
+                "session_data", F.when(use_carried, F.col("_ch")).otherwise(F.col("session_data"))
+            ).withColumn("viewed_seq", F.when(use_carried, F.col("_cs")).otherwise(F.col("viewed_seq")))
+        day_last = today.where(F.col("_part") == "last").select(*LAST_VIEWED_COLUMNS)
+        new_state = _latest_per_customer(day_last if state is None else state.unionByName(day_last))
+        rows = answered.select(
             F.lit("answer").alias("_part"), "request_id", "customer_id", "session_data", "viewed_seq",
-            F.lit(None).cast("string").alias("hotel_viewed"), F.lit(None).cast("timestamp").alias("viewed_at"),
-            F.lit(None).cast("bigint").alias("seq"),
-        )
-        state_part = new_state.select(
-            F.lit("state").alias("_part"), F.lit(None).cast("string").alias("request_id"), "customer_id",
-            F.lit(None).cast("string").alias("session_data"), F.lit(None).cast("bigint").alias("viewed_seq"),
-            *LAST_VIEWED_COLUMNS[1:],
+            *[F.lit(None).cast(t).alias(c) for c, t in
+              [("hotel_viewed", "string"), ("viewed_at", "timestamp"), ("seq", "bigint")]],
+        ).unionByName(
+            new_state.select(
+                F.lit("state").alias("_part"), F.lit(None).cast("string").alias("request_id"), "customer_id",
+                F.lit(None).cast("string").alias("session_data"), F.lit(None).cast("bigint").alias("viewed_seq"),
+                *LAST_VIEWED_COLUMNS[1:],
+            )
         )
-        answers_part.unionByName(state_part).write.mode("append").parquet(folder)
+        rows.write.mode("append").parquet(folder)
         state = spark.read.parquet(folder).where(F.col("_part") == "state").select(*LAST_VIEWED_COLUMNS)
     answers = spark.read.option("basePath", work_dir).parquet(f"{work_dir}/day=*")
     return answers.where(F.col("_part") == "answer").select("request_id", "customer_id", "session_data", "viewed_seq")
