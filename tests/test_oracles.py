@@ -36,6 +36,11 @@ CASES = {
     "search_hotel_cards": cards.SEARCH_HOTEL_CARDS_SQL,
     "read_event_topics": ingest.READ_EVENT_TOPICS_SQL,
     "route_by_topic": ingest.ROUTE_BY_TOPIC_SQL,
+    "ingest_responses": ingest.INGEST_RESPONSES_SQL,
+    "hotel_cards": ingest.HOTEL_CARDS_SQL,
+    "stream_hotel_cards": ingest.HOTEL_CARDS_SQL,
+    "generation_error_summary": ingest.GENERATION_ERROR_SUMMARY_SQL,
+    "dedupe_responses_by_request": ingest.DEDUPE_RESPONSES_BY_REQUEST_SQL,
     "destination_demand_by_day": reports.DESTINATION_DEMAND_BY_DAY_SQL,
     "recommendation_match_by_location": reports.RECOMMENDATION_MATCH_BY_LOCATION_SQL,
     "stream_last_viewed": clickstream.ATTACH_LAST_VIEWED_SQL,

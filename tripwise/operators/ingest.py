@@ -287,3 +287,55 @@ SELECT DISTINCT topic, "partition", "offset",
        CASE WHEN topic = 'user_activity' THEN 'activity' ELSE 'search' END AS branch
 FROM topic_log
 """
+
+
+# Independent formulation of response parsing with DuckDB's JSON functions.
+INGEST_RESPONSES_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM response_log),
+t AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS txt FROM r),
+ok AS (
+  SELECT * FROM t
+  WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'
+    AND list_contains(json_keys(txt), 'hotels') AND list_contains(json_keys(txt), 'itinerary')
+)
+SELECT "partition", "offset",
+       txt->>'$.request_id' AS request_id,
+       txt->>'$.customer_id' AS customer_id,
+       coalesce(list_transform(CAST(json_extract(txt, '$.hotels') AS JSON[]),
+                               lambda h: struct_pack(Location := h->>'$.Location', Hotel := h->>'$.Hotel',
+                                                Price := nullif(h->>'$.Price', 'None'),
+                                                Room_Size := h->>'$.Room_Size')), []) AS hotels,
+       txt->>'$.itinerary' AS itinerary,
+       txt->>'$.error' AS error
+FROM ok
+"""
+
+HOTEL_CARDS_SQL = f"""
+WITH resp AS ({INGEST_RESPONSES_SQL}),
+e AS (SELECT "partition", "offset", unnest(hotels) AS h, generate_subscripts(hotels, 1) - 1 AS pos FROM resp)
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, h.Hotel AS hotel,
+       '$' || h.Price || ' per night' AS price_label, h.Room_Size AS room_size
+FROM e
+"""
+
+GENERATION_ERROR_SUMMARY_SQL = f"""
+WITH resp AS ({INGEST_RESPONSES_SQL})
+SELECT error, CAST(count(*) AS BIGINT) AS responses,
+       CAST(count(*) FILTER (WHERE len(hotels) > 0) AS BIGINT) AS with_hotels
+FROM resp WHERE error IS NOT NULL GROUP BY error
+"""
+
+DEDUPE_RESPONSES_BY_REQUEST_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM response_log),
+t AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS txt FROM r),
+ok AS (
+  SELECT * FROM t
+  WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'
+    AND list_contains(json_keys(txt), 'hotels') AND list_contains(json_keys(txt), 'itinerary')
+    AND txt->>'$.request_id' IS NOT NULL
+)
+SELECT txt->>'$.request_id' AS request_id, "partition", "offset", txt->>'$.customer_id' AS customer_id,
+       CAST(coalesce(json_array_length(txt, '$.hotels'), 0) AS INTEGER) AS n_hotels, txt->>'$.error' AS error
+FROM ok
+QUALIFY row_number() OVER (PARTITION BY txt->>'$.request_id' ORDER BY "timestamp", "partition", "offset") = 1
+"""
