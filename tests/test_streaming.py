@@ -129,3 +129,53 @@ def test_streaming_backend_answers_each_accepted_search_once(spark, name):
     accepted = {r.request_id for r in jobs.ingest_search_requests(spark, src).collect()}
     assert set(ids) == accepted
     assert all((r.itinerary is None) != (r.error is None) for r in rows)
+
+
+def test_catalog_changes_reach_later_micro_batches(spark, tmp_path):
+    from tripwise.functions.generators import stand_in_factory
+    from tripwise.operators.catalog import catalog_columns
+
+    src, land, cat = _src(), tmp_path / "land", tmp_path / "catalog"
+    os.makedirs(cat)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    hot = con.execute(
+        f"SELECT s.location FROM '{src}/searches.parquet' s JOIN (SELECT DISTINCT Location FROM "
+        f"'{src}/hotels.parquet') h ON s.location = h.Location GROUP BY 1 ORDER BY count(*) DESC LIMIT 1"
+    ).fetchone()[0]
+    con.execute(f"COPY (SELECT * FROM '{src}/hotels.parquet') TO '{cat}/part0.parquet' (FORMAT parquet)")
+    pieces = ["\"timestamp\" < TIMESTAMPTZ '2024-07-15'", "\"timestamp\" >= TIMESTAMPTZ '2024-07-15'"]
+    _write_pieces(src, str(tmp_path / "all"), "topic_log", pieces)
+    os.makedirs(land)
+    os.rename(tmp_path / "all" / "topic_log_0.parquet", land / "topic_log_0.parquet")
+    profiles, preferences = read_table(spark, src, "profiles"), read_table(spark, src, "preferences")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        services.run_search_responses(
+            stream_table(spark, str(land), "topic_log", 1),
+            lambda: catalog_columns(spark.read.parquet(str(cat))),
+            profiles, preferences, stand_in_factory, out, ckpt,
+        )
+
+    run()
+    first_batches = {r.batch for r in spark.read.parquet(f"{out}/responses").select("batch").distinct().collect()}
+    # A made-up hotel added to the catalog between the two runs.
+    con.execute(
+        f"COPY (SELECT Location, 'Test Inn' AS Hotel, Price, Room_Size, stars, chain, updated_at "
+        f"FROM '{src}/hotels.parquet' WHERE Location = ? LIMIT 1) TO '{cat}/part1.parquet' (FORMAT parquet)",
+        [hot],
+    )
+    os.rename(tmp_path / "all" / "topic_log_1.parquet", land / "topic_log_1.parquet")
+    run()
+    rows = spark.read.parquet(f"{out}/responses").collect()
+
+    def has_test_inn(r):
+        return any(h.Hotel == "Test Inn" for h in r.hotels)
+
+    before = [r for r in rows if r.batch in first_batches]
+    after = [r for r in rows if r.batch not in first_batches]
+    assert before and after
+    assert not any(has_test_inn(r) for r in before)
+    at_hot = [r for r in after if r.hotels and r.hotels[0].Location == hot]
+    assert at_hot and all(has_test_inn(r) for r in at_hot)
