@@ -108,6 +108,23 @@ def _iso_date(x):
     return None
 
 
+def legacy_payload(value):
+    """(payload object, legacy) as ingest_legacy_messages defines them: any valid JSON
+    as itself, legacy dict text as its object, else (None, False)."""
+    if value is None:
+        return None, False
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return None, False
+    try:
+        return json.loads(text), False
+    except ValueError:
+        pass
+    obj = legacy_to_obj(text)
+    return (obj, True) if obj is not None else (None, False)
+
+
 def classify(topic: str, value):
     """(kind, reason, typed fields dict)."""
     obj, _ = parse_payload(value)

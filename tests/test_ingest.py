@@ -73,13 +73,14 @@ def test_legacy_rows_become_equivalent_json(case):
     rows = ing.ingest_legacy_messages(read_table(spark, folder, "topic_log")).collect()
     by_key = {(r.topic, r.partition, r.offset): r for r in rows}
     for t, p, o, _, v in _records(folder):
-        obj, legacy = B.parse_payload(v)
+        obj, legacy = B.legacy_payload(v)
         r = by_key[(t, p, o)]
         assert r.legacy == legacy
-        if obj is None:
-            assert r.payload is None
-        else:
-            assert json.loads(r.payload) == obj
+        if obj is None and not legacy and r.payload is None:
+            continue
+        assert json.loads(r.payload) == obj
+        if not legacy:
+            assert r.payload == bytes(v).decode("utf-8")
 
 
 def test_malformed_text_is_never_evaluated(spark):

@@ -99,6 +99,19 @@ def parse_payload(text: Column) -> Column:
     return F.when(_object(direct, text), direct).when(_object(rewritten, converted), rewritten)
 
 
+def is_valid_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value (object, array or scalar) with nothing after it."""
+    parsed = F.try_parse_json(text)
+    kind = F.schema_of_variant(parsed)
+    tail = F.regexp_replace(text, r"\s+$", "")
+    return (
+        parsed.isNotNull()
+        & F.when(kind.startswith("OBJECT"), tail.endswith("}"))
+        .when(kind.startswith("ARRAY"), tail.endswith("]"))
+        .otherwise(F.lit(True))
+    ).eqNullSafe(True)
+
+
 def payload_json(text: Column) -> Column:
     """The JSON object text of a payload: JSON as is, legacy text converted, else null."""
     return F.when(is_json_object(text), text).otherwise(legacy_as_json(text))

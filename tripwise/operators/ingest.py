@@ -45,10 +45,14 @@ def route_by_topic(messages: DataFrame) -> DataFrame:
 
 
 def ingest_legacy_messages(messages: DataFrame) -> DataFrame:
-    """Mark legacy (Python dict text) records and give every record its JSON payload."""
+    """Mark legacy (Python dict text) records and give every record its JSON payload.
+
+    Valid JSON of any kind passes through unchanged; legacy dict text is rewritten as
+    the equivalent JSON object; anything else gets a null payload.
+    """
     text = utf8_text("value")
     records = distinct_records(messages).select(*RECORD_KEY, text.alias("_text"))
-    json_ok = wire.is_json_object(F.col("_text"))
+    json_ok = wire.is_valid_json(F.col("_text"))
     legacy_json = wire.legacy_as_json(F.col("_text"))
     return records.select(
         *RECORD_KEY,
