@@ -111,7 +111,8 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         F.lit(None).cast("struct<seq:bigint,hotel:string>").alias("_view"),
         F.struct(*search_cols).alias("_search"),
     )
-    events = view_rows.unionByName(search_rows).repartition("customer_id", "_b")
+    unioned = view_rows.unionByName(search_rows)
+    events = unioned.repartition("customer_id", "_b")
     # Ordered by (ts, kind, seq, request_id), redelivered copies of a search are
     # adjacent, so one sort serves both the running lookup and the deduplication.
     order = Window.partitionBy("customer_id", "_b").orderBy("ts", "_k", "seq", "_rid")
@@ -124,7 +125,7 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         .select("customer_id", "_b", "_search", "_near")
     )
 
-    carried = carry_forward(seen, keyed)
+    carried = carry_forward(unioned)
     resolved = answered.join(carried, ["customer_id", "_b"], "left").select(
         "_search", F.coalesce("_near", "_far").alias("_last")
     )
@@ -142,26 +143,21 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
     return with_customer.unionByName(anonymous)
 
 
-def carry_forward(views: DataFrame, searches: DataFrame) -> DataFrame:
+def carry_forward(events: DataFrame) -> DataFrame:
     """For each ``(customer_id, _b)`` holding searches, the last view of earlier buckets.
 
-    Both inputs carry ``customer_id`` and ``_b``. The per-customer window runs over at
-    most two rows per bucket, whatever the customer's number of events.
+    ``events`` is the bucketed union of views and searches. The per-bucket summary is
+    a partial aggregation, combined map-side before its shuffle; the per-customer
+    window then runs over one row per bucket, however many events the customer has.
     """
-    bucket_last = views.groupBy("customer_id", "_b").agg(
-        F.max_by(F.struct(F.col("seq").alias("seq"), F.col("hotel_viewed").alias("hotel")), F.struct("ts", "seq")).alias(
-            "_v"
-        )
-    )
-    search_buckets = searches.select("customer_id", "_b").distinct()
-    marks = search_buckets.select("customer_id", "_b", F.lit(0).alias("_o"), F.lit(None).cast(
-        "struct<seq:bigint,hotel:string>").alias("_v")).unionByName(
-        bucket_last.select("customer_id", "_b", F.lit(1).alias("_o"), "_v")
+    per_bucket = events.groupBy("customer_id", "_b").agg(
+        F.max_by("_view", F.when(F.col("_k") == VIEW, F.struct("ts", "seq"))).alias("_v"),
+        F.max(F.col("_k") == SEARCH).alias("_has_search"),
     )
-    upto = Window.partitionBy("customer_id").orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("customer_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        marks.withColumn("_far", F.last("_v", ignorenulls=True).over(upto))
-        .where(F.col("_o") == 0)
+        per_bucket.withColumn("_far", F.last("_v", ignorenulls=True).over(earlier))
+        .where(F.col("_has_search"))
         .select("customer_id", "_b", "_far")
     )
 
