@@ -42,3 +42,12 @@ def offer_struct(location: Column, hotel: Column, price_txt: Column, room_size:
     return F.struct(
         location.alias("Location"), hotel.alias("Hotel"), price_txt.alias("Price"), room_size.alias("Room_Size")
     )
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str = "ts") -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_DAY)).cast("int"))

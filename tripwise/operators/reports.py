@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.functions.columns import utc_day
 from tripwise.operators.catalog import ATTACH_HOTELS_SQL
 from tripwise.operators.clickstream import ATTACH_LAST_VIEWED_SQL
 from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_sources_fit
@@ -286,7 +287,7 @@ def destination_demand_by_day(searches: DataFrame) -> DataFrame:
     """
     return (
         searches.where(F.col("location").isNotNull())
-        .groupBy("location", F.to_date("ts").alias("day"))
+        .groupBy("location", utc_day("ts").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("searches"),
             F.count(F.when(F.col("guests") == 1, 1)).alias("business_searches"),

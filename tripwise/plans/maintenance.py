@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.functions.columns import utc_day
 from tripwise.operators.clickstream import DEFAULT_BUCKET, attach_last_viewed, bucket_of, history_from_chunks
 from tripwise.streaming.runner import committed_children
 
@@ -97,7 +98,7 @@ def _prepare_days(searches: DataFrame, views: DataFrame, path: str, bucket: str)
         return spark.read.parquet(path)
 
     def day_key(df):
-        return df.withColumn("_cust", F.col("customer_id")).withColumn("_day", F.to_date("ts")).withColumn(
+        return df.withColumn("_cust", F.col("customer_id")).withColumn("_day", utc_day("ts")).withColumn(
             "customer_id", F.when(F.col("customer_id").isNotNull(), F.struct("customer_id", "_day"))
         )
 
