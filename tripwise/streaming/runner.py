@@ -47,9 +47,14 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("append").parquet(target)
 
 
-def run_available(query: DataFrame, checkpoint: str, sink: Callable | str, output_mode: str = "append",
-                  name: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop. ``sink`` is a folder (Parquet) or a batch function."""
+def start(query: DataFrame, checkpoint: str, sink: Callable | str, output_mode: str = "append",
+          name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Start a streaming query into ``sink``: a folder (Parquet) or a micro-batch function.
+
+    With ``processing_time`` (such as ``"1 minute"``) the query keeps running and the
+    handle is returned; without it, everything available now is processed and the
+    query stops by itself.
+    """
     writer = query.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
@@ -57,7 +62,17 @@ def run_available(query: DataFrame, checkpoint: str, sink: Callable | str, outpu
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", sink)
-    handle = writer.trigger(availableNow=True).start()
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_available(query: DataFrame, checkpoint: str, sink: Callable | str, output_mode: str = "append",
+                  name: str | None = None) -> StreamingQuery:
+    """Process everything available now, then stop. ``sink`` is a folder (Parquet) or a batch function."""
+    handle = start(query, checkpoint, sink, output_mode, name)
     handle.awaitTermination()
     if handle.exception() is not None:
         raise handle.exception()
