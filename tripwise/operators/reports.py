@@ -319,14 +319,14 @@ def recommendation_match_by_location(answered: DataFrame, hotels: DataFrame,
 
 
 DESTINATION_DEMAND_BY_DAY_SQL = """
-SELECT location, CAST(ts AS DATE) AS day,
+SELECT location, CAST(timezone('UTC', ts) AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS searches,
        CAST(count(*) FILTER (WHERE guests = 1) AS BIGINT) AS business_searches,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS searchers,
        avg(check_out_date - check_in_date) AS mean_nights
 FROM (SELECT DISTINCT * FROM searches) s
 WHERE location IS NOT NULL
-GROUP BY location, CAST(ts AS DATE)
+GROUP BY location, CAST(timezone('UTC', ts) AS DATE)
 """
 
 RECOMMENDATION_MATCH_BY_LOCATION_SQL = f"""
