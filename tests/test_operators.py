@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tripwise.operators import catalog, customers, reports, searches
 from tripwise.schemas import CATALOG, FEEDBACK, PREFERENCES_TABLE, PROFILES

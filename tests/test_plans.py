@@ -1,6 +1,5 @@
 """Physical plans: no Cartesian products, Python only where it must run, pruned scans."""
 
-import os
 import re
 
 import pytest

@@ -120,8 +120,11 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         events.withColumn(
             "_near", F.last("_view", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
         )
-        .withColumn("_prev", F.lag("_rid").over(order))
-        .where((F.col("_k") == SEARCH) & ~F.col("_prev").eqNullSafe(F.col("_rid")))
+        .withColumn("_prev", F.lag(F.struct("_k", "_rid")).over(order))
+        .where(
+            (F.col("_k") == SEARCH)
+            & ~((F.col("_prev._k") == SEARCH) & F.col("_prev._rid").eqNullSafe(F.col("_rid"))).eqNullSafe(True)
+        )
         .select("customer_id", "_b", "_search", "_near")
     )
 
