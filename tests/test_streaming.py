@@ -100,7 +100,7 @@ def test_streaming_click_history_equals_batch(spark, tmp_path):
     root, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
     services.run_click_history(stream_table(spark, land, "hotel_views", 2), root, ckpt)
     services.run_click_history(stream_table(spark, land, "hotel_views", 2), root, ckpt)
-    assert_same(maintenance.click_history_table(spark, root), src, clickstream.CLICK_HISTORY_SQL)
+    assert_same(maintenance.click_history_from_chunk_log(spark, root), src, clickstream.CLICK_HISTORY_SQL)
 
 
 def test_streaming_cards_and_dedupe_equal_batch(spark, tmp_path):

@@ -371,7 +371,7 @@ def stream_personalize_searches_minimum(spark: SparkSession, folder: str) -> Dat
 def stream_click_history(spark: SparkSession, folder: str) -> DataFrame:
     run = _run_dir(spark, "stream-history")
     services.run_click_history(_stream(spark, folder, "hotel_views"), f"{run}/history", f"{run}/checkpoint")
-    return maintenance.click_history_table(spark, f"{run}/history")
+    return maintenance.click_history_from_chunk_log(spark, f"{run}/history")
 
 
 def stream_ingest_event_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.columns import utc_day
 from tripwise.operators.clickstream import DEFAULT_BUCKET, attach_last_viewed, bucket_of, history_from_chunks
-from tripwise.streaming.runner import committed_children
+from tripwise.streaming.runner import committed_children, read_batches, write_batch_once
 
 LAST_VIEWED_COLUMNS = ["customer_id", "hotel_viewed", "viewed_at", "seq"]
 
@@ -66,9 +66,7 @@ def history_chunks(views: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
 def merge_history_chunks(target: DataFrame | None, views: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Add views to the stored chunks; a view already present (same seq) is not added again."""
     new = history_chunks(views, bucket)
-    rows = new if target is None else target.unionByName(new)
-    merged = rows.groupBy("customer_id", "_b").agg(F.flatten(F.collect_list("_views")).alias("_views"))
-    return merged.select("customer_id", "_b", F.array_sort(F.array_distinct("_views")).alias("_views"))
+    return merge_chunk_rows(new if target is None else target.unionByName(new))
 
 
 def upsert_click_history(spark: SparkSession, root: str, views: DataFrame) -> DataFrame:
@@ -82,6 +80,27 @@ def upsert_click_history(spark: SparkSession, root: str, views: DataFrame) -> Da
     return history_from_chunks(chunks)
 
 
+def merge_chunk_rows(chunks: DataFrame) -> DataFrame:
+    """Merge chunk rows of the same ``(customer_id, _b)``: union, drop repeated views, sort."""
+    merged = chunks.groupBy("customer_id", "_b").agg(F.flatten(F.collect_list("_views")).alias("_views"))
+    return merged.select("customer_id", "_b", F.array_sort(F.array_distinct("_views")).alias("_views"))
+
+
+def append_history_chunks(views: DataFrame, folder: str, batch_id: int, bucket: str = DEFAULT_BUCKET) -> None:
+    """Append one micro-batch of views to a chunk log as sorted per-customer-hour chunks.
+
+    The write costs the size of the batch, not of the history; a replayed batch id
+    finds its committed chunks and writes nothing.
+    """
+    write_batch_once(merge_chunk_rows(history_chunks(views, bucket)), folder, batch_id)
+
+
+def click_history_from_chunk_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The click-history table of a chunk log: chunks of one customer and hour are merged
+    (repeated views once), then concatenated per customer in time order."""
+    return history_from_chunks(merge_chunk_rows(read_batches(spark, folder)))
+
+
 def click_history_table(spark: SparkSession, root: str) -> DataFrame | None:
     chunks = current_snapshot(spark, root)
     return None if chunks is None else history_from_chunks(chunks)
