@@ -30,3 +30,12 @@ def test_consumer_parses_and_quarantines(spark, tmp_path, sf01):
     rows = consume_search_responses(log, root).collect()
     assert rows and all(r.n_hotels is not None for r in rows)
     assert consume_search_responses(log, root).count() == 0
+
+
+def test_kafka_reads_start_after_the_committed_offsets(spark):
+    import json
+
+    position = spark.createDataFrame([(0, 41), (3, 7)], "partition int, committed bigint")
+    got = json.loads(positions.kafka_starting_offsets(position, "search_responses"))
+    assert got == {"search_responses": {"0": 42, "3": 8}}
+    assert positions.kafka_starting_offsets(None, "search_responses") == "earliest"

@@ -8,6 +8,7 @@ the same records again only if the stopped run never committed.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators.common import bounded_broadcast
 from tripwise.schemas import MESSAGES
+from tripwise.sources.broker import Broker, read_topics
 from tripwise.streaming.runner import committed_children
 
 # Topics have few partitions; a position larger than this is not a position.
@@ -67,3 +69,27 @@ def deliver(log: DataFrame, root: str) -> DataFrame:
     folder = f"{root}/run={uuid.uuid4().hex}"
     records.unionByName(position).write.mode("append").partitionBy("_part").parquet(folder)
     return spark.read.parquet(folder).where(F.col("_part") == "record").select(*MESSAGES.fieldNames())
+
+
+def kafka_starting_offsets(position: DataFrame | None, topic: str) -> str:
+    """``startingOffsets`` JSON for a batch Kafka read that begins after the committed offsets.
+
+    The position has one row per partition, so collecting it is bounded by the topic's
+    partition count. Without a position the read starts at the earliest offsets, to
+    learn where each partition ends.
+    """
+    if position is None:
+        return "earliest"
+    rows = position.limit(MAX_PARTITIONS + 1).collect()
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError("a position has one row per partition; this one is too large")
+    return json.dumps({topic: {str(r["partition"]): int(r["committed"]) + 1 for r in rows}})
+
+
+def read_log(spark: SparkSession, broker: Broker, topic: str, root: str) -> DataFrame:
+    """The records a ``deliver`` run needs: from Kafka only those after the committed
+    offsets, from a file log all records (the position filters them)."""
+    if broker.is_kafka:
+        offsets = kafka_starting_offsets(committed_position(spark, root), topic)
+        return read_topics(spark, broker, [topic], starting_offsets=offsets)
+    return read_topics(spark, broker, [topic])
