@@ -181,3 +181,26 @@ def test_catalog_changes_reach_later_micro_batches(spark, tmp_path):
     assert not any(has_test_inn(r) for r in before)
     at_hot = [r for r in after if r.hotels and r.hotels[0].Location == hot]
     assert at_hot and all(has_test_inn(r) for r in at_hot)
+
+
+def test_streaming_backend_answers_equal_a_brute_force_lookup(spark):
+    from tests import brute_ingest as B
+
+    src = _src()
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT topic, \"partition\", \"offset\", \"timestamp\", value FROM '{src}/topic_log.parquet'"
+    ).fetchall()
+    views, searches = {}, []
+    for topic, p, o, ts, value in rows:
+        kind, _, typed = B.classify(topic, value)
+        if kind == "view":
+            views.setdefault(typed["customer_id"], []).append((ts, 0, p, o, typed["hotel_viewed"]))
+        elif kind == "search":
+            searches.append((f"{topic}-{p}-{o}", (ts, 1, p, o), typed))
+    expected = {}
+    for rid, key, typed in searches:
+        seen = [v for v in views.get(typed["customer_id"], []) if v[:4] < key]
+        expected[rid] = (max(seen)[4] if seen else None,
+                         "BUSINESS" if typed["guests"] == 1 else "FUN")
+    got = {r.request_id: (r.session_data, r.trip_type) for r in jobs.stream_search_responses(spark, src).collect()}
+    assert got == expected
