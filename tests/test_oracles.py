@@ -43,6 +43,7 @@ CASES = {
     "dedupe_responses_by_request": ingest.DEDUPE_RESPONSES_BY_REQUEST_SQL,
     "destination_demand_by_day": reports.DESTINATION_DEMAND_BY_DAY_SQL,
     "recommendation_match_by_location": reports.RECOMMENDATION_MATCH_BY_LOCATION_SQL,
+    "recommendation_freshness": reports.RECOMMENDATION_FRESHNESS_SQL,
     "stream_last_viewed": clickstream.ATTACH_LAST_VIEWED_SQL,
     "stream_click_history": clickstream.CLICK_HISTORY_SQL,
     "stream_personalize_searches_minimum": personalize.PERSONALIZE_SEARCHES_MINIMUM_SQL,

@@ -425,3 +425,7 @@ def destination_demand_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommendation_match_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return rep.recommendation_match_by_location(_answered(spark, folder), _hotels(spark, folder))
+
+
+def recommendation_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.recommendation_freshness(_answered(spark, folder))

@@ -78,8 +78,9 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
     """As-of join: add the hotel each search's customer last viewed at or before it.
 
     Returns one row per distinct request_id with the searches' columns plus
-    ``session_data`` (the hotel) and ``viewed_seq`` (the view's seq); both are null when
-    the customer had no earlier view or the customer id is null. Views never expire and
+    ``session_data`` (the hotel), ``viewed_seq`` and ``viewed_at`` (the view's seq and
+    time); all are null when the customer had no earlier view or the customer id is
+    null. Views never expire and
     searches do not consume them; the location plays no part.
 
     Plan: views and searches are unioned and hash-partitioned once by
@@ -98,7 +99,9 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         F.lit(VIEW).alias("_k"),
         "seq",
         F.lit(None).cast("string").alias("_rid"),
-        F.struct(F.col("seq").alias("seq"), F.col("hotel_viewed").alias("hotel")).alias("_view"),
+        F.struct(F.col("seq").alias("seq"), F.col("hotel_viewed").alias("hotel"), F.col("ts").alias("ts")).alias(
+            "_view"
+        ),
         F.lit(None).cast(keyed.select(F.struct(*search_cols).alias("s")).schema["s"].dataType).alias("_search"),
     )
     search_rows = keyed.select(
@@ -108,7 +111,7 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         F.lit(SEARCH).alias("_k"),
         "seq",
         F.col("request_id").alias("_rid"),
-        F.lit(None).cast("struct<seq:bigint,hotel:string>").alias("_view"),
+        F.lit(None).cast("struct<seq:bigint,hotel:string,ts:timestamp>").alias("_view"),
         F.struct(*search_cols).alias("_search"),
     )
     unioned = view_rows.unionByName(search_rows)
@@ -136,12 +139,14 @@ def attach_last_viewed(searches: DataFrame, views: DataFrame, bucket: str = DEFA
         *[F.col(f"_search.{c}").alias(c) for c in search_cols],
         F.col("_last.hotel").alias("session_data"),
         F.col("_last.seq").alias("viewed_seq"),
+        F.col("_last.ts").alias("viewed_at"),
     )
     anonymous = (
         searches.where(F.col("customer_id").isNull())
         .dropDuplicates(["request_id"])
         .withColumn("session_data", F.lit(None).cast("string"))
         .withColumn("viewed_seq", F.lit(None).cast("bigint"))
+        .withColumn("viewed_at", F.lit(None).cast("timestamp"))
     )
     return with_customer.unionByName(anonymous)
 

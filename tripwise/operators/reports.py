@@ -318,6 +318,18 @@ def recommendation_match_by_location(answered: DataFrame, hotels: DataFrame,
     )
 
 
+def recommendation_freshness(answered: DataFrame) -> DataFrame:
+    """How long before each search its recommended (last viewed) hotel was viewed.
+
+    ``answered`` comes from ``attach_last_viewed`` and carries ``ts``; searches without
+    a recommendation get no row.
+    """
+    gap = (F.unix_micros("ts") - F.unix_micros("viewed_at")) / F.lit(60_000_000.0)
+    return answered.where(F.col("session_data").isNotNull()).select(
+        "request_id", "customer_id", "session_data", "viewed_at", gap.alias("minutes_since_view")
+    )
+
+
 DESTINATION_DEMAND_BY_DAY_SQL = """
 SELECT location, CAST(timezone('UTC', ts) AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS searches,
@@ -340,3 +352,23 @@ SELECT s.location,
 FROM s JOIN lv USING (request_id)
 GROUP BY s.location
 """
+
+RECOMMENDATION_FRESHNESS_SQL = """
+WITH s AS (SELECT DISTINCT request_id, seq, ts, customer_id FROM searches),
+v AS (SELECT DISTINCT seq, ts, customer_id, hotel_viewed FROM hotel_views WHERE customer_id IS NOT NULL),
+ev AS (
+  SELECT customer_id, ts, 0 AS k, seq, NULL AS request_id,
+         struct_pack(seq := seq, hotel := hotel_viewed, ts := ts) AS view FROM v
+  UNION ALL
+  SELECT customer_id, ts, 1 AS k, seq, request_id, NULL AS view FROM s WHERE customer_id IS NOT NULL
+),
+w AS (
+  SELECT request_id, customer_id, k, ts,
+         last_value(view IGNORE NULLS) OVER (PARTITION BY customer_id ORDER BY ts, k, seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lv
+  FROM ev
+)
+SELECT request_id, customer_id, lv.hotel AS session_data, lv.ts AS viewed_at,
+       (epoch_us(ts) - epoch_us(lv.ts)) / 60000000.0 AS minutes_since_view
+FROM w WHERE k = 1 AND lv.hotel IS NOT NULL
+"""
