@@ -30,7 +30,9 @@ def main() -> None:
     parser.add_argument("--cores", default="*")
     args = parser.parse_args()
     if args.list or not args.job:
-        print("\n".join(_job_names()))
+        for name in _job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return
     if args.job not in _job_names() or not (args.tables and args.output):
         parser.error("give a packaged job, a table folder and an output folder")

@@ -37,26 +37,31 @@ def _hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personalize_searches_minimum(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search with its trip type, the hotel last viewed before it and the hotels at its destination."""
     return personalize.personalize_searches_minimum(
         read_table(spark, folder, "searches"), read_table(spark, folder, "hotel_views"), _hotels(spark, folder)
     )
 
 
 def classify_trip_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip type of every search: BUSINESS for exactly one guest, FUN otherwise."""
     s = srch.distinct_searches(read_table(spark, folder, "searches"))
     return srch.classify_trip_type(s).select("request_id", "guests", "trip_type")
 
 
 def length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights between check-in and check-out of every search."""
     s = srch.distinct_searches(read_table(spark, folder, "searches"))
     return srch.length_of_stay(s).select("request_id", "check_in_date", "check_out_date", "nights")
 
 
 def scan_hotel_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The hotel catalog, first four columns named by position."""
     return cat.scan_hotel_catalog(spark, f"{folder.rstrip('/')}/hotels.parquet")
 
 
 def project_hotel_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows shaped as offers, prices as two-decimal text."""
     return cat.project_hotel_offers(_hotels(spark, folder))
 
 
@@ -68,10 +73,12 @@ def hotels_in_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offers_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog location with its ordered list of offers."""
     return cat.offers_by_location(_hotels(spark, folder))
 
 
 def attach_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search with all offers at its exact location (empty when none)."""
     s = srch.distinct_searches(read_table(spark, folder, "searches")).select("request_id", "location")
     return cat.attach_hotels(s, _hotels(spark, folder))
 
@@ -84,14 +91,17 @@ def dedupe_hotel_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's viewed hotels in time order, repeats kept."""
     return clicks.click_history(read_table(spark, folder, "hotel_views"))
 
 
 def last_viewed_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's most recent hotel view."""
     return clicks.last_viewed_hotel(read_table(spark, folder, "hotel_views"))
 
 
 def attach_last_viewed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search with the hotel its customer last viewed at or before it."""
     s = read_table(spark, folder, "searches").select("request_id", "seq", "ts", "customer_id")
     out = clicks.attach_last_viewed(s, read_table(spark, folder, "hotel_views"))
     return out.select("request_id", "customer_id", "session_data", "viewed_seq")
@@ -108,16 +118,19 @@ def _answered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search with its customer's profile (age, gender, home, loyalties)."""
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
     return cust.attach_profile(s, read_table(spark, folder, "profiles"))
 
 
 def attach_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search with its customer's travel preferences."""
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
     return cust.attach_preferences(s, read_table(spark, folder, "preferences"))
 
 
 def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile page row per customer: loyalties, preferences and past trips."""
     return cust.customer_overview(
         read_table(spark, folder, "profiles"),
         read_table(spark, folder, "preferences"),
@@ -126,6 +139,7 @@ def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat table of every search with trip type, nights, last view, profile and preferences."""
     return personalize.enrich_searches(
         _searches(spark, folder),
         read_table(spark, folder, "hotel_views"),
@@ -135,27 +149,33 @@ def enrich_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def searches_without_prior_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches made before their customer viewed any hotel."""
     return rep.searches_without_prior_view(_answered(spark, folder))
 
 
 def last_viewed_outside_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches whose recommended hotel is not offered at the searched location."""
     return rep.last_viewed_outside_destination(_answered(spark, folder), _hotels(spark, folder))
 
 
 def approx_distinct_viewers_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct customers who viewed each hotel."""
     return rep.approx_distinct_viewers_by_hotel(read_table(spark, folder, "hotel_views"))
 
 
 def approx_distinct_searchers_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct customers searching each location."""
     return rep.approx_distinct_searchers_by_location(_searches(spark, folder))
 
 
 def searches_without_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches whose location has no catalog hotel."""
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
     return rep.searches_without_hotels(s, _hotels(spark, folder))
 
 
 def searches_missing_customer_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches whose customer lacks a profile or preferences."""
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
     return rep.searches_missing_customer_data(
         s, read_table(spark, folder, "profiles"), read_table(spark, folder, "preferences")
@@ -163,20 +183,24 @@ def searches_missing_customer_data(spark: SparkSession, folder: str) -> DataFram
 
 
 def slice_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of control totals of the minimum personalization job."""
     return rep.slice_control_totals(
         personalize_searches_minimum(spark, folder), read_table(spark, folder, "hotel_views"), _hotels(spark, folder)
     )
 
 
 def location_match_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Searched locations missing from the catalog, with similar catalog locations."""
     return rep.location_match_report(_searches(spark, folder), _hotels(spark, folder))
 
 
 def feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Likes and dislikes of itineraries, overall and per aspect."""
     return rep.feedback_summary(read_table(spark, folder, "feedback"))
 
 
 def search_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """One display card per offer shown for every search."""
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
     return cards.search_hotel_cards(cat.attach_hotels(s, _hotels(spark, folder)))
 
@@ -191,10 +215,12 @@ def read_event_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker records split into the activity and search paths."""
     return ing.route_by_topic(read_table(spark, folder, "topic_log"))
 
 
 def ingest_legacy_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker payloads as JSON, with Python-dict text rewritten."""
     return ing.ingest_legacy_messages(read_table(spark, folder, "topic_log"))
 
 
@@ -218,26 +244,32 @@ def ingest_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed itinerary feedback split off the activity topic."""
     return spark.read.parquet(f"{_ingest_topics(spark, folder, True)}/feedback")
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, how many records became each kind of row or reject."""
     return ing.ingest_reconciliation(ing.classify_records(read_table(spark, folder, "topic_log")))
 
 
 def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed response records: hotels, itinerary, request and error."""
     return ing.ingest_responses(read_table(spark, folder, "response_log"))
 
 
 def generation_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed generations by error text, and how many still carried hotels."""
     return ing.generation_error_summary(ing.ingest_responses(read_table(spark, folder, "response_log")))
 
 
 def dedupe_responses_by_request(spark: SparkSession, folder: str) -> DataFrame:
+    """One response per request id, the earliest delivered."""
     return ing.dedupe_responses_by_request(ing.classify_responses(read_table(spark, folder, "response_log")))
 
 
 def hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """One display card per hotel of every parsed response."""
     return cards.hotel_cards(ing.ingest_responses(read_table(spark, folder, "response_log")))
 
 
@@ -260,6 +292,7 @@ def build_itinerary_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_itinerary_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One itinerary prompt per search, carrying the planner's rules."""
     profiles, preferences = _dims(spark, folder)
     prompts = answers.itinerary_prompts(_searches(spark, folder), read_table(spark, folder, "hotel_views"),
                                         profiles, preferences)
@@ -298,6 +331,7 @@ def answer_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answered search as one JSON message on the response topic."""
     return broker.publish_responses(_answer(spark, folder))
 
 
@@ -308,14 +342,17 @@ def _published(spark: SparkSession, name: str, messages: DataFrame) -> DataFrame
 
 
 def publish_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotel views written as JSON messages on the activity topic."""
     return _published(spark, "publish-clicks", broker.publish_clicks(read_table(spark, folder, "hotel_views")))
 
 
 def publish_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches written as JSON messages on the search topic, ISO dates."""
     return _published(spark, "publish-searches", broker.publish_search_requests(_searches(spark, folder)))
 
 
 def publish_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Itinerary feedback written as JSON messages on the activity topic."""
     return _published(spark, "publish-feedback", broker.publish_feedback(read_table(spark, folder, "feedback")))
 
 
@@ -330,6 +367,7 @@ def ingest_event_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_last_viewed_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-viewed answers computed day by day, carrying state between days."""
     return maintenance.backfill_last_viewed_by_day(
         _searches(spark, folder), read_table(spark, folder, "hotel_views"), _run_dir(spark, "backfill")
     )
@@ -351,6 +389,7 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_last_viewed(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming last-view state: each search answered once as it arrives."""
     run = _run_dir(spark, "stream-last-viewed")
     events = lv.view_events(_stream(spark, folder, "hotel_views")).unionByName(
         lv.search_events(_stream(spark, folder, "searches"))
@@ -360,6 +399,7 @@ def stream_last_viewed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_personalize_searches_minimum(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming version of the minimum personalization job."""
     run = _run_dir(spark, "stream-minimum")
     answers_stream = services.personalize_stream(
         _stream(spark, folder, "searches"), _stream(spark, folder, "hotel_views"), _hotels(spark, folder)
@@ -369,18 +409,21 @@ def stream_personalize_searches_minimum(spark: SparkSession, folder: str) -> Dat
 
 
 def stream_click_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Click history kept current as views stream in."""
     run = _run_dir(spark, "stream-history")
     services.run_click_history(_stream(spark, folder, "hotel_views"), f"{run}/history", f"{run}/checkpoint")
     return maintenance.click_history_from_chunk_log(spark, f"{run}/history")
 
 
 def stream_ingest_event_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming broker ingest into typed tables and rejects."""
     run = _run_dir(spark, "stream-ingest")
     services.run_ingest(_stream(spark, folder, "topic_log"), f"{run}/out", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/out/outcomes")
 
 
 def stream_dedupe_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each response request id delivered once to streaming readers."""
     run = _run_dir(spark, "stream-dedupe")
     run_available(services.dedupe_responses_stream(_stream(spark, folder, "response_log")),
                   f"{run}/checkpoint", f"{run}/out")
@@ -388,6 +431,7 @@ def stream_dedupe_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotel cards produced continuously from arriving responses."""
     run = _run_dir(spark, "stream-cards")
     services.run_hotel_cards(_stream(spark, folder, "response_log"), f"{run}/out", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/out/cards")
@@ -410,6 +454,7 @@ def _stream_responses(spark: SparkSession, folder: str, catalog) -> DataFrame:
 
 
 def stream_search_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming backend: ingest, last-view state, answers, publishing."""
     hotels = _hotels(spark, folder)
     return _stream_responses(spark, folder, lambda: hotels)
 
@@ -420,12 +465,15 @@ def stream_answers_with_catalog_refresh(spark: SparkSession, folder: str) -> Dat
 
 
 def destination_demand_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches, business share, searchers and mean nights per location and day."""
     return rep.destination_demand_by_day(srch.distinct_searches(_searches(spark, folder)))
 
 
 def recommendation_match_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location, how often the recommended hotel is offered there."""
     return rep.recommendation_match_by_location(_answered(spark, folder), _hotels(spark, folder))
 
 
 def recommendation_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes between each search and the view of the hotel it recommends."""
     return rep.recommendation_freshness(_answered(spark, folder))
