@@ -98,3 +98,65 @@ def test_malformed_text_is_never_evaluated(spark):
     assert got == {1: ("reject", "malformed"), 2: ("reject", "malformed"), 3: ("search", None)}
     loc = ing.typed_searches(ing.classify_records(df)).first().location
     assert loc == "x' OR '1'='1"
+
+
+def _legacy_cases():
+    import datetime as dt
+
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abcXYZ019 ,:{}[]'\"\\\n\t\x01\x7féü中😀") + [" "])
+    text = st.text(alphabet, max_size=12)
+    scalar = st.one_of(
+        text, st.none(), st.booleans(), st.integers(-10**6, 10**6),
+        st.floats(allow_nan=False, allow_infinity=False, width=64),
+        st.dates(dt.date(1, 1, 1), dt.date(9999, 12, 31)),
+    )
+    value = st.one_of(scalar, st.lists(st.one_of(text, st.none(), st.integers(0, 9)), max_size=3))
+    return st.lists(st.dictionaries(text, value, max_size=4), min_size=1, max_size=25)
+
+
+def _python_display(obj):
+    """repr() of a dict, with date values shown as datetime.date(y, m, d) calls."""
+    import datetime as dt
+
+    parts = []
+    for k, v in obj.items():
+        shown = f"datetime.date({v.year}, {v.month}, {v.day})" if isinstance(v, dt.date) else repr(v)
+        parts.append(f"{k!r}: {shown}")
+    return "{" + ", ".join(parts) + "}"
+
+
+def _as_json_value(v):
+    import datetime as dt
+
+    return v.isoformat() if isinstance(v, dt.date) else v
+
+
+def test_legacy_rewrite_round_trips_python_displays(spark):
+    import json
+
+    from hypothesis import given, settings
+
+    from tripwise.functions import wire
+    from pyspark.sql import functions as F
+
+    @settings(max_examples=15, deadline=None)
+    @given(_legacy_cases())
+    def check(dicts):
+        texts = [_python_display(d) for d in dicts]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(wire.payload_json(F.col("t"))).collect()]
+        for d, t, payload in zip(dicts, texts, got):
+            if not d:
+                assert payload is not None and json.loads(payload) == {}
+                continue
+            try:
+                json.loads(t)
+                continue  # also valid JSON as written; passed through unchanged
+            except ValueError:
+                pass
+            assert payload is not None, t
+            assert json.loads(payload) == {k: _as_json_value(v) for k, v in d.items()}, t
+
+    check()
