@@ -97,3 +97,36 @@ def test_bucketed_as_of_equals_brute_force(spark, rows):
     vdf = spark.createDataFrame(views, HOTEL_VIEWS)
     got = {r.request_id: (r.session_data, r.viewed_seq) for r in attach_last_viewed(sdf, vdf, "minute").collect()}
     assert got == _brute(searches, views)
+
+
+def test_answers_do_not_depend_on_row_order_or_partitioning(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from tripwise.sources.tables import read_table
+
+    searches = read_table(spark, sf01, "searches").select("request_id", "seq", "ts", "customer_id")
+    views = read_table(spark, sf01, "hotel_views")
+    base = sorted(map(tuple, attach_last_viewed(searches, views).collect()))
+    shuffled = attach_last_viewed(
+        searches.repartition(13).orderBy(F.rand(7)), views.repartition(5).orderBy(F.rand(3))
+    )
+    assert sorted(map(tuple, shuffled.collect())) == base
+
+
+def test_later_views_never_change_earlier_answers(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from tripwise.sources.tables import read_table
+
+    searches = read_table(spark, sf01, "searches").select("request_id", "seq", "ts", "customer_id")
+    views = read_table(spark, sf01, "hotel_views")
+    base = sorted(map(tuple, attach_last_viewed(searches, views).collect()))
+    # Made-up later views: every view repeated a year later under a new seq.
+    later = views.select(
+        (F.col("seq") + F.lit(10**12)).alias("seq"),
+        (F.col("ts") + F.expr("INTERVAL 365 DAYS")).alias("ts"),
+        "customer_id",
+        F.lit("Later Hotel").alias("hotel_viewed"),
+    )
+    with_later = attach_last_viewed(searches, views.unionByName(later))
+    assert sorted(map(tuple, with_later.collect())) == base
