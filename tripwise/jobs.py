@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.functions.generators import stand_in_factory
 from tripwise.operators import cards
 from tripwise.operators import catalog as cat
 from tripwise.operators import clickstream as clicks
@@ -18,14 +19,12 @@ from tripwise.operators import ingest as ing
 from tripwise.operators import itinerary as itin
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
-from tripwise.functions.generators import stand_in_factory
 from tripwise.plans import answers, consuming, maintenance, personalize
 from tripwise.plans import ingest as ing_plan
+from tripwise.schemas import TOPIC_ACTIVITY
 from tripwise.session import new_run_dir
-from tripwise.sources import broker
+from tripwise.sources import broker, positions
 from tripwise.sources.broker import Broker
-from tripwise.sources import positions
-from tripwise.schemas import TOPIC_ACTIVITY
 from tripwise.sources.tables import read_table, stream_table
 from tripwise.streaming import last_viewed as lv
 from tripwise.streaming import services
