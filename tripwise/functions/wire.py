@@ -67,49 +67,47 @@ def _legacy_tokens_as_json(text: Column) -> Column:
     return F.when(whole, F.array_join(F.transform(tokens, _token_as_json), ""))
 
 
-def _object(parsed: Column, text: Column) -> Column:
-    """True when ``parsed`` is a JSON object and ``text`` ends with its closing brace."""
-    return (
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & F.regexp_replace(text, r"\s+$", "").endswith("}")
-    ).eqNullSafe(True)
+_JSON_SPACE = " \t\r\n"
+
+
+def _braced(text: Column) -> Column:
+    """The text, without surrounding JSON white space, starts with ``{`` and ends with ``}``."""
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    return bare.startswith("{") & bare.endswith("}")
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as one JSON object (and ends with its closing brace)."""
-    return _object(F.try_parse_json(text), text)
+    """True when ``text`` is one JSON object and nothing else."""
+    return (_braced(text) & F.try_parse_json(text).isNotNull()).eqNullSafe(True)
+
+
+def is_valid_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value (object, array or scalar) with nothing after it."""
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    closed = (
+        F.when(bare.startswith("{"), bare.endswith("}"))
+        .when(bare.startswith("["), bare.endswith("]"))
+        .otherwise(F.lit(True))
+    )
+    return (F.try_parse_json(text).isNotNull() & closed).eqNullSafe(True)
 
 
 def legacy_as_json(text: Column) -> Column:
     """JSON text for a Python dict display, or null when ``text`` is not one."""
     converted = _legacy_tokens_as_json(text)
-    return F.when(is_json_object(converted), converted)
+    return F.when(_braced(text) & F.try_parse_json(converted).isNotNull(), converted)
 
 
 def parse_payload(text: Column) -> Column:
     """The payload as a variant: a JSON object as is, legacy text rewritten, else null.
 
-    Each text is parsed once; the legacy rewrite is only parsed when the text itself
-    is not a JSON object.
+    The cheap brace test runs first; the legacy rewrite only runs for brace-delimited
+    text that is not valid JSON, so current payloads are parsed once and never
+    tokenized. (The rewrite keeps the outer braces and white space of the text.)
     """
     direct = F.try_parse_json(text)
-    converted = _legacy_tokens_as_json(text)
-    rewritten = F.try_parse_json(converted)
-    return F.when(_object(direct, text), direct).when(_object(rewritten, converted), rewritten)
-
-
-def is_valid_json(text: Column) -> Column:
-    """True when ``text`` is one JSON value (object, array or scalar) with nothing after it."""
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
-    tail = F.regexp_replace(text, r"\s+$", "")
-    return (
-        parsed.isNotNull()
-        & F.when(kind.startswith("OBJECT"), tail.endswith("}"))
-        .when(kind.startswith("ARRAY"), tail.endswith("]"))
-        .otherwise(F.lit(True))
-    ).eqNullSafe(True)
+    rewritten = F.try_parse_json(_legacy_tokens_as_json(text))
+    return F.when(~_braced(text).eqNullSafe(True), F.lit(None)).when(direct.isNotNull(), direct).otherwise(rewritten)
 
 
 def payload_json(text: Column) -> Column:
