@@ -72,3 +72,14 @@ def test_location_normalizing_finds_candidates(spark):
     got = {r.location: (r.searches, list(r.candidates)) for r in reports.location_match_report(s, hotels).collect()}
     assert got == {"  austin,   TEXAS ": (1, ["Austin, Texas"]), "Austin": (1, ["Austin, Texas"]),
                    "LAC D'ORÉ": (1, ["Lac d'Oré, Quellen"]), "Nowhere": (1, [])}
+
+
+def test_catalog_columns_are_named_by_position(spark, tmp_path):
+    path = str(tmp_path / "cat")
+    spark.createDataFrame(
+        [("Austin, Texas", "Cedar Lodge", Decimal("199.99"), " 1 King ", 4, "extra")],
+        "place string, name string, cost decimal(10,2), room string, stars int, note string",
+    ).write.parquet(path)
+    got = catalog.scan_hotel_catalog(spark, path)
+    assert got.columns == ["Location", "Hotel", "Price", "Room_Size"]
+    assert [tuple(r) for r in got.collect()] == [("Austin, Texas", "Cedar Lodge", Decimal("199.99"), " 1 King ")]
