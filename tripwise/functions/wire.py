@@ -115,10 +115,6 @@ def payload_json(text: Column) -> Column:
     return F.when(is_json_object(text), text).otherwise(legacy_as_json(text))
 
 
-def is_legacy(text: Column) -> Column:
-    return (~is_json_object(text)) & legacy_as_json(text).isNotNull()
-
-
 # Type names reported by ``schema_of_variant`` for a field.
 def field(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")

@@ -21,7 +21,7 @@ from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
 from tripwise.plans import answers, consuming, maintenance, personalize
 from tripwise.plans import ingest as ing_plan
-from tripwise.schemas import TOPIC_ACTIVITY
+from tripwise.schemas import TOPIC_ACTIVITY, TOPIC_RESPONSES
 from tripwise.session import new_run_dir
 from tripwise.sources import broker, positions
 from tripwise.sources.broker import Broker
@@ -374,7 +374,9 @@ def backfill_last_viewed_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_new_responses(spark: SparkSession, folder: str) -> DataFrame:
     """First run of a new consumer: starts at the end of every partition and commits it."""
-    return positions.deliver(read_table(spark, folder, "response_log"), _run_dir(spark, "responses-position"))
+    root = _run_dir(spark, "responses-position")
+    log = positions.read_log(spark, Broker(folder=folder, glob="response_log.parquet"), TOPIC_RESPONSES, root)
+    return positions.deliver(log, root)
 
 
 def consume_search_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key, for tables whose rows equal in the key are whole-row copies."""
-    return df.dropDuplicates(list(keys))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripwise.functions.columns import nights, trip_type
 
@@ -34,7 +33,3 @@ SELECT DISTINCT request_id, check_in_date, check_out_date,
        CAST(check_out_date - check_in_date AS INTEGER) AS nights
 FROM searches
 """
-
-
-def searches_with(searches: DataFrame, *cols: str) -> DataFrame:
-    return distinct_searches(searches).select(*[F.col(c) for c in cols])
