@@ -183,9 +183,9 @@ def searches_missing_customer_data(spark: SparkSession, folder: str) -> DataFram
 
 def slice_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row of control totals of the minimum personalization job."""
-    return rep.slice_control_totals(
-        personalize_searches_minimum(spark, folder), read_table(spark, folder, "hotel_views"), _hotels(spark, folder)
-    )
+    s = _searches(spark, folder).select("request_id", "seq", "ts", "customer_id", "location", "guests")
+    answered = clicks.attach_last_viewed(s, read_table(spark, folder, "hotel_views"))
+    return rep.slice_control_totals(answered, read_table(spark, folder, "hotel_views"), _hotels(spark, folder))
 
 
 def location_match_report(spark: SparkSession, folder: str) -> DataFrame:

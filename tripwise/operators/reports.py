@@ -94,18 +94,30 @@ def _metric(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
-def slice_control_totals(minimum: DataFrame, views: DataFrame, hotels: DataFrame) -> DataFrame:
+def slice_control_totals(answered: DataFrame, views: DataFrame, hotels: DataFrame,
+                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row of exact control totals of the minimum personalization job.
 
-    ``minimum`` is the output of ``personalize_searches_minimum``. The three totals
-    come from three aggregations folded into one row by a keyed union, not by joins.
+    ``answered`` is the output of ``attach_last_viewed`` with ``location`` and
+    ``guests``. Offer counts come from catalog row counts per location joined to the
+    searches, so no offer list is built just to be counted. The three totals come from
+    three aggregations folded into one row by a keyed union, not by joins.
     """
-    per_search = minimum.agg(
+    per_location = broadcast_if_sources_fit(
+        hotels.where(F.col("Location").isNotNull()).groupBy(F.col("Location").alias("_loc")).agg(
+            F.count(F.lit(1)).alias("_offers")
+        ),
+        [hotels],
+        max_broadcast_rows,
+    )
+    offers = F.coalesce(F.col("_offers"), F.lit(0))
+    counted = answered.join(per_location, F.col("location") == F.col("_loc"), "left")
+    per_search = counted.agg(
         F.count(F.lit(1)).alias("searches"),
-        F.count(F.when(F.col("trip_type") == "BUSINESS", 1)).alias("business_searches"),
+        F.count(F.when(F.col("guests") == 1, 1)).alias("business_searches"),
         F.count(F.when(F.col("viewed_seq").isNull(), 1)).alias("searches_without_prior_view"),
-        F.count(F.when(F.col("n_offers") == 0, 1)).alias("searches_without_hotels"),
-        F.coalesce(F.sum("n_offers"), F.lit(0)).cast("bigint").alias("hotel_cards"),
+        F.count(F.when(offers == 0, 1)).alias("searches_without_hotels"),
+        F.coalesce(F.sum(offers), F.lit(0)).cast("bigint").alias("hotel_cards"),
     )
     metrics = (
         per_search.select(
