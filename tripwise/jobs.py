@@ -201,7 +201,7 @@ def feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
 def search_hotel_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One display card per offer shown for every search."""
     s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
-    return cards.search_hotel_cards(cat.attach_hotels(s, _hotels(spark, folder)))
+    return cards.search_hotel_cards(s, _hotels(spark, folder))
 
 
 def _topic_log(spark: SparkSession, folder: str) -> Broker:
