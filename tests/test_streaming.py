@@ -89,9 +89,11 @@ def test_streaming_ingest_equals_batch_with_copies_split_over_batches(spark, tmp
     streamed = sorted(tuple(r) for r in read_batches(spark, f"{out}/outcomes").collect())
     batch = sorted(tuple(r) for r in ing.outcomes(ing.classify_records(read_table(spark, src, "topic_log"))).collect())
     assert streamed == batch
-    typed = sorted(tuple(r) for r in read_batches(spark, f"{out}/searches").collect())
-    want = sorted(tuple(r) for r in ing.ingest_search_requests(read_table(spark, src, "topic_log")).collect())
-    assert typed == want
+    log = read_table(spark, src, "topic_log")
+    for table, batch_rows in [("searches", ing.ingest_search_requests(log)), ("hotel_views", ing.ingest_activity(log)),
+                              ("feedback", ing.ingest_feedback(log))]:
+        typed = sorted(map(repr, read_batches(spark, f"{out}/{table}").collect()))
+        assert typed == sorted(map(repr, batch_rows.collect())), table
 
 
 def test_streaming_click_history_equals_batch(spark, tmp_path):
