@@ -206,3 +206,24 @@ def test_streaming_backend_answers_equal_a_brute_force_lookup(spark):
                          "BUSINESS" if typed["guests"] == 1 else "FUN")
     got = {r.request_id: (r.session_data, r.trip_type) for r in jobs.stream_search_responses(spark, src).collect()}
     assert got == expected
+
+
+def test_response_dedupe_survives_a_restart(spark, tmp_path):
+    src, land = _src(), tmp_path / "land"
+    _write_pieces(src, str(tmp_path / "all"), "response_log", ['"offset" % 2 = 0', "true"])
+    os.makedirs(land)
+    os.rename(tmp_path / "all" / "response_log_0.parquet", land / "response_log_0.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        run_available(services.dedupe_responses_stream(stream_table(spark, str(land), "response_log", 1)), ckpt, out)
+
+    run()
+    first = spark.read.parquet(out).count()
+    # The second piece repeats every record of the first one, then adds the rest.
+    os.rename(tmp_path / "all" / "response_log_1.parquet", land / "response_log_1.parquet")
+    run()
+    ids = [r.request_id for r in spark.read.parquet(out).collect()]
+    want = {r.request_id for r in jobs.dedupe_responses_by_request(spark, src).collect()}
+    assert 0 < first < len(ids)
+    assert len(ids) == len(set(ids)) and set(ids) == want
