@@ -227,3 +227,16 @@ def test_response_dedupe_survives_a_restart(spark, tmp_path):
     want = {r.request_id for r in jobs.dedupe_responses_by_request(spark, src).collect()}
     assert 0 < first < len(ids)
     assert len(ids) == len(set(ids)) and set(ids) == want
+
+
+def test_hotel_cards_survive_a_restart(spark, tmp_path):
+    src, land = _src(), tmp_path / "land"
+    _write_pieces(src, str(tmp_path / "all"), "response_log", ['"offset" % 3 = 0', "true"])
+    os.makedirs(land)
+    os.rename(tmp_path / "all" / "response_log_0.parquet", land / "response_log_0.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    services.run_hotel_cards(stream_table(spark, str(land), "response_log", 1), out, ckpt)
+    os.rename(tmp_path / "all" / "response_log_1.parquet", land / "response_log_1.parquet")
+    services.run_hotel_cards(stream_table(spark, str(land), "response_log", 1), out, ckpt)
+    streamed = sorted(map(tuple, read_batches(spark, f"{out}/cards").collect()))
+    assert streamed == sorted(map(tuple, jobs.hotel_cards(spark, src).collect()))
