@@ -47,7 +47,7 @@ def state_root(spark: SparkSession) -> str:
     of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    root = sc.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
