@@ -16,6 +16,12 @@ from tripwise.streaming.runner import committed_children, read_batches, write_ba
 
 LAST_VIEWED_COLUMNS = ["customer_id", "hotel_viewed", "viewed_at", "seq"]
 
+# Layout of one committed backfill day: that day's answers and the state after it.
+_DAY_SCHEMA = (
+    "_part string, request_id string, customer_id string, session_data string, viewed_seq bigint, "
+    "hotel_viewed string, viewed_at timestamp, seq bigint"
+)
+
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     versions = committed_children(spark, root, "v=")
@@ -140,6 +146,12 @@ def _prepare_days(searches: DataFrame, views: DataFrame, path: str, bucket: str)
     return spark.read.parquet(path)
 
 
+def _read_day_state(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_DAY_SCHEMA).parquet(folder).where(F.col("_part") == "state").select(
+        *LAST_VIEWED_COLUMNS
+    )
+
+
 def backfill_last_viewed_by_day(
     searches: DataFrame,
     views: DataFrame,
@@ -168,7 +180,7 @@ def backfill_last_viewed_by_day(
         name = f"day={d.isoformat()}"
         folder = f"{work_dir}/{name}"
         if committed_children(spark, work_dir, name):
-            state = spark.read.parquet(folder).where(F.col("_part") == "state").select(*LAST_VIEWED_COLUMNS)
+            state = _read_day_state(spark, folder)
             continue
         if max_days is not None and processed >= max_days:
             break
@@ -198,6 +210,6 @@ def backfill_last_viewed_by_day(
             )
         )
         rows.write.mode("append").parquet(folder)
-        state = spark.read.parquet(folder).where(F.col("_part") == "state").select(*LAST_VIEWED_COLUMNS)
+        state = _read_day_state(spark, folder)
     answers = spark.read.option("basePath", work_dir).parquet(f"{work_dir}/day=*")
     return answers.where(F.col("_part") == "answer").select("request_id", "customer_id", "session_data", "viewed_seq")
