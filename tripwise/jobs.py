@@ -65,7 +65,7 @@ def project_hotel_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotels_in_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Looks up the location with the deepest catalog (most rows, then smallest text)."""
+    """Catalog rows at one exact location: the one with the most catalog rows (ties by smaller text)."""
     hotels = _hotels(spark, folder)
     deepest = spark.sql(cat.DEEPEST_LOCATION_SQL.replace("FROM hotels", "FROM {h}"), h=hotels).first()
     return cat.hotels_in_location(hotels, deepest[0] if deepest else None)
@@ -83,7 +83,7 @@ def attach_hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_hotel_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the deduplicated views below the state root and returns the written table."""
+    """Hotel views with redelivered copies removed, written below the state root."""
     path = f"{new_run_dir(spark, 'hotel-views')}/hotel_views"
     clicks.dedupe_hotel_views(read_table(spark, folder, "hotel_views")).write.parquet(path)
     return spark.read.parquet(path)
