@@ -176,10 +176,12 @@ def location_match_report(
 def feedback_summary(feedback: DataFrame) -> DataFrame:
     """Counts of likes and dislikes of the itinerary and of each named aspect.
 
-    Rows sharing a seq count once; an aspect repeated in one list counts once.
+    Rows sharing a seq are copies and count once, and an aspect repeated in one list
+    counts once: both follow from counting distinct seq per aspect and polarity, so
+    only small marks are shuffled, never whole feedback rows.
     """
-    rows = feedback.dropDuplicates(["seq"])
-    marks = rows.select(
+    marks = feedback.select(
+        "seq",
         F.explode(
             F.array_union(
                 F.array(
@@ -198,7 +200,7 @@ def feedback_summary(feedback: DataFrame) -> DataFrame:
         ).alias("m")
     ).where(F.col("m").isNotNull() & F.col("m.aspect").isNotNull())
     return marks.groupBy(F.col("m.aspect").alias("aspect"), F.col("m.polarity").alias("polarity")).agg(
-        F.count(F.lit(1)).alias("rows")
+        F.count_distinct("seq").alias("rows")
     )
 
 
