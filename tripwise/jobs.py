@@ -169,15 +169,15 @@ def approx_distinct_searchers_by_location(spark: SparkSession, folder: str) -> D
 
 def searches_without_hotels(spark: SparkSession, folder: str) -> DataFrame:
     """Searches whose location has no catalog hotel."""
-    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "location")
-    return rep.searches_without_hotels(s, _hotels(spark, folder))
+    s = _searches(spark, folder).select("request_id", "location")
+    return srch.distinct_searches(rep.searches_without_hotels(s, _hotels(spark, folder)))
 
 
 def searches_missing_customer_data(spark: SparkSession, folder: str) -> DataFrame:
     """Searches whose customer lacks a profile or preferences."""
-    s = srch.distinct_searches(_searches(spark, folder)).select("request_id", "customer_id")
-    return rep.searches_missing_customer_data(
-        s, read_table(spark, folder, "profiles"), read_table(spark, folder, "preferences")
+    s = _searches(spark, folder).select("request_id", "customer_id")
+    return srch.distinct_searches(
+        rep.searches_missing_customer_data(s, read_table(spark, folder, "profiles"), read_table(spark, folder, "preferences"))
     )
 
 
