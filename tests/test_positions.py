@@ -39,3 +39,13 @@ def test_kafka_reads_start_after_the_committed_offsets(spark):
     got = json.loads(positions.kafka_starting_offsets(position, "search_responses"))
     assert got == {"search_responses": {"0": 42, "3": 8}}
     assert positions.kafka_starting_offsets(None, "search_responses") == "earliest"
+
+
+def test_an_empty_log_delivers_nothing_and_commits_no_position(spark, tmp_path):
+    from tripwise.schemas import MESSAGES
+
+    empty = spark.createDataFrame([], MESSAGES)
+    root = str(tmp_path / "pos")
+    assert positions.deliver(empty, root).count() == 0
+    assert positions.deliver(empty, root).count() == 0
+    assert positions.committed_position(spark, root) is None

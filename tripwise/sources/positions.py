@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators.common import bounded_broadcast
 from tripwise.schemas import MESSAGES
 from tripwise.sources.broker import Broker, read_topics
-from tripwise.streaming.runner import committed_children
+from tripwise.streaming.runner import committed_children, path_exists
 
 # Topics have few partitions; a position larger than this is not a position.
 MAX_PARTITIONS = 100_000
@@ -27,12 +28,13 @@ def committed_position(spark: SparkSession, root: str) -> DataFrame | None:
     """``(partition, committed)``: the greatest committed offset per partition, or None."""
     if not committed_children(spark, root, "run="):
         return None
-    runs = spark.read.option("basePath", root).parquet(f"{root}/run=*")
-    return (
-        runs.where(F.col("_part") == "position")
-        .groupBy("partition")
-        .agg(F.max("offset").alias("committed"))
-    )
+    try:
+        runs = spark.read.schema(MESSAGES).option("basePath", root).parquet(f"{root}/run=*/_part=position")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return runs.groupBy("partition").agg(F.max("offset").alias("committed"))
 
 
 def new_records(log: DataFrame, position: DataFrame | None) -> DataFrame:
@@ -68,7 +70,9 @@ def deliver(log: DataFrame, root: str) -> DataFrame:
     )
     folder = f"{root}/run={uuid.uuid4().hex}"
     records.unionByName(position).write.mode("append").partitionBy("_part").parquet(folder)
-    return spark.read.parquet(folder).where(F.col("_part") == "record").select(*MESSAGES.fieldNames())
+    if not path_exists(spark, f"{folder}/_part=record"):
+        return spark.createDataFrame([], MESSAGES)
+    return spark.read.schema(MESSAGES).parquet(f"{folder}/_part=record")
 
 
 def kafka_starting_offsets(position: DataFrame | None, topic: str) -> str:
