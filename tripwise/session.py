@@ -6,7 +6,6 @@ the session's ``spark.checkpoint.dir``, which on a cluster names a shared folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,8 +57,5 @@ def state_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the state root for one run of a job."""
-    path = f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder below the state root for one run of a job; its writer creates it."""
+    return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
