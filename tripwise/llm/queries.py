@@ -53,10 +53,9 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of nearly equal bytes, equal texts together."""
-    docs = read_folder_table(spark, folder, "documents")
-    placed = sharding.shard_documents(docs, 8)
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return placed.select("doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    placed = sharding.shard_documents(read_folder_table(spark, folder, "documents").withColumn("text_crc32", crc), 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
