@@ -28,7 +28,9 @@ SLOTS = 1 << 20
 _CHUNK = 1 << 13
 # Sets compared with one other set in one trie.
 TRIE = 256
-_MAPS = [f"m{k}" for k in range(4)]
+# Bits of the small and the large bitmap of a set.
+SMALL, LARGE = 256, 2048
+_MAPS = [f"m{k}" for k in range(SMALL // 64)]
 
 
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +82,9 @@ def _identity(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(len(own))], np.uint64)).view(np.int64)[0])
 
 
-def _bitmap(own: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the shingles that fall on it: differing bits never outnumber differing shingles."""
-    return np.packbits((np.bincount((mix(own) & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(np.uint8)).view(np.int64)
+def _bitmap(own: np.ndarray, size: int) -> np.ndarray:
+    """Bits, each the parity of the shingles that fall on it: differing bits never outnumber differing shingles."""
+    return np.packbits((np.bincount((mix(own) % np.uint64(size)).astype(np.int64), minlength=size) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _required(a: int, b: int, percent: int) -> int:
@@ -166,11 +168,13 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
             sets = list(_sets(piece.column("text"), shingle, levels.value))
             own_set = [len(s) > 0 and _identity(s) == i for s, i in zip(sets, piece.column("id").to_pylist(), strict=True)]  # keys may repeat
             piece, sets = piece.filter(pa.array(own_set)), [s for s, same in zip(sets, own_set, strict=True) if same]
-            maps = np.array([_bitmap(s) for s in sets], np.int64).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary()), *[pa.array(maps[:, k]) for k in range(4)]], ["id", "set", *_MAPS])
+            small = np.array([_bitmap(s, SMALL) for s in sets], np.int64).reshape(-1, len(_MAPS))
+            yield pa.RecordBatch.from_arrays([
+                piece.column("id"), pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_bitmap(s, LARGE) for s in sets], pa.list_(pa.int64())), *[pa.array(m) for m in small.T]], ["id", "set", "size", "map", *_MAPS])
 
     first_of = own.join(chosen, "key").select("id", "text")
-    sets = saved(first_of.mapInArrow(store, "id long, set binary, " + ", ".join(f"{m} long" for m in _MAPS)), "members")
+    sets = saved(first_of.mapInArrow(store, "id long, set binary, size long, map array<long>, " + ", ".join(f"{m} long" for m in _MAPS)), "members")
 
     near = listed.select("id", "n", "at", "low", "high")
     stars = near.select("id", F.explode(F.array("low", "high")).alias("with")).filter("id != with").distinct()
@@ -179,7 +183,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
 
     placed = listed.select("token", "id", "n", "at").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.withColumns({"least": F.min("component").over(of_token), "most": F.max("component").over(of_token)}).filter("least != most").drop("least", "most")
-    placed = saved(placed.join(sets.drop("set"), "id"), "open")
+    placed = saved(placed.join(sets.select("id", *_MAPS), "id"), "open")
     x, y = placed.alias("x"), placed.alias("y")
     open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _possible(percent))
     rest = open_pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
@@ -202,7 +206,10 @@ def _possible(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose sets are similar."""
-    pairs = saved(pairs, "pairs")
+    maps = [sets.select(F.col("id").alias(c), F.col("size").alias(f"{c}_size"), F.col("map").alias(f"{c}_map")) for c in ("a", "b")]
+    differ = F.aggregate(F.zip_with("a_map", "b_map", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    possible = differ * (100 + percent) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    pairs = saved(pairs.join(maps[0], "a").join(maps[1], "b").filter(possible).select("a", "b"), "pairs")
     parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / TRIE).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")
     others = pairs.join(parts, "b").select("b", part, "a").join(sets.select(F.col("id").alias("a"), "set"), "a")
