@@ -12,20 +12,21 @@ compared, so no link between groups is lost and a large group of near copies sta
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripwise.llm.components import connected_components
 from tripwise.llm.tables import column, saved
 from tripwise.llm.words import mix, ngrams, pieces, read_words
 
 # Shingles are counted in this many slots for their order; fixed, so tasks can hold the counts.
-SLOTS = 1 << 20
-_CHUNK = 1 << 13
+SLOTS = 1 << 22
+_CHUNK = 1 << 15
 # Sets compared with one other set in one trie.
 TRIE = 256
 # Bits of the small and the large bitmap of a set.
@@ -54,11 +55,13 @@ def shingle_order(docs: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(SLOTS, np.int64)
         for piece in pieces(batches):
             total += np.bincount((_shingles(piece.column("text"), n)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        chunks = [c.tobytes() for c in np.split(total, SLOTS // _CHUNK)]
+        chunks = [c.astype(np.uint16 if total.max() < 1 << 16 else np.int64).tobytes() for c in np.split(total, SLOTS // _CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table.column("counts"))
+        total = np.zeros(_CHUNK, np.int64)
+        for counts in table.column("counts").to_pylist():
+            total += np.frombuffer(counts, np.uint16 if len(counts) == 2 * _CHUNK else np.int64)
         level = np.minimum(2 * np.log2(np.maximum(total, 1)), 63).astype(np.uint8)
         return pa.table([table.column("chunk")[:1], pa.array([level.tobytes()], pa.binary())], ["chunk", "counts"])
 
@@ -137,8 +140,10 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sets = list(_sets(piece.column("text"), shingle, levels.value))
-            yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([_identity(s) if len(s) else None for s in sets], pa.int64())], ["key", "n", "id"])
+            small = np.array([_bitmap(s, SMALL) for s in sets], np.int64).reshape(-1, len(_MAPS))
+            yield pa.RecordBatch.from_arrays([
+                piece.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_identity(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([_bitmap(s, LARGE) for s in sets], pa.list_(pa.int64())), *[pa.array(m) for m in small.T]], ["key", "n", "id", "map", *_MAPS])
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -154,32 +159,23 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
                 pa.array(np.repeat(np.array([n for _, _, n in out], np.int32), sizes)),
                 pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]) if out else [], pa.int32())], ["token", "id", "n", "at"])
 
-    members = saved(own.mapInArrow(measure, own.select("key").schema.add("n", "long").add("id", "long")), "sets")
+    fields = "n long, id long, map array<long>, " + ", ".join(f"{m} long" for m in _MAPS)
+    measured = saved(own.mapInArrow(measure, StructType(own.select("key").schema.fields + StructType.fromDDL(fields).fields)), "measured")
+    members = measured.select("key", "n", "id")
+    sets = saved(measured.filter("n > 0").groupBy("id").agg(F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "map", *_MAPS)]), "sets")
+
     of_token = Window.partitionBy("token")
     listed = own.mapInArrow(starts, "token long, id long, n int, at int").withColumns({"low": F.min("id").over(of_token), "high": F.max("id").over(of_token)})
-    listed = saved(listed.filter("low != high").distinct(), "postings")
-
-    # the sets that share a rare shingle with another, each from one of its documents
-    shared = listed.select("id").distinct()
-    chosen = members.join(shared, "id", "left_semi").groupBy("id").agg(F.min("key").alias("key"))
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            sets = list(_sets(piece.column("text"), shingle, levels.value))
-            own_set = [len(s) > 0 and _identity(s) == i for s, i in zip(sets, piece.column("id").to_pylist(), strict=True)]  # keys may repeat
-            piece, sets = piece.filter(pa.array(own_set)), [s for s, same in zip(sets, own_set, strict=True) if same]
-            small = np.array([_bitmap(s, SMALL) for s in sets], np.int64).reshape(-1, len(_MAPS))
-            yield pa.RecordBatch.from_arrays([
-                piece.column("id"), pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_bitmap(s, LARGE) for s in sets], pa.list_(pa.int64())), *[pa.array(m) for m in small.T]], ["id", "set", "size", "map", *_MAPS])
+    listed = listed.filter("low != high").drop("low", "high")  # shingles of one set link nothing
+    alike = Window.partitionBy("token", F.floor(F.log("n") * 5))  # sets of about the same size
+    listed = saved(listed.withColumns({"low": F.min("id").over(alike), "high": F.max("id").over(alike)}).distinct(), "postings")
 
-    first_of = own.join(chosen, "key").select("id", "text")
-    sets = saved(first_of.mapInArrow(store, "id long, set binary, size long, map array<long>, " + ", ".join(f"{m} long" for m in _MAPS)), "members")
+    def similar(pairs: DataFrame) -> DataFrame:
+        return _verified(_may_match(pairs, sets, percent), own, sets, lambda texts: _sets(texts, shingle, levels.value), percent)
 
-    near = listed.select("id", "n", "at", "low", "high")
-    stars = near.select("id", F.explode(F.array("low", "high")).alias("with")).filter("id != with").distinct()
-    links = _verified(stars.select(F.greatest("id", "with").alias("a"), F.least("id", "with").alias("b")).distinct(), sets, percent)
-    groups = connected_components(links)
+    stars = listed.select("id", F.explode(F.array("low", "high")).alias("with")).filter("id != with")
+    stars = saved(stars.select(F.greatest("id", "with").alias("a"), F.least("id", "with").alias("b")).distinct(), "stars")
+    groups = connected_components(similar(stars))
 
     placed = listed.select("token", "id", "n", "at").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.withColumns({"least": F.min("component").over(of_token), "most": F.max("component").over(of_token)}).filter("least != most").drop("least", "most")
@@ -187,7 +183,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
     x, y = placed.alias("x"), placed.alias("y")
     open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _possible(percent))
     rest = open_pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = _verified(rest.join(stars.select(F.greatest("id", "with").alias("a"), F.least("id", "with").alias("b")), ["a", "b"], "left_anti"), sets, percent)
+    more = similar(saved(rest.join(stars, ["a", "b"], "left_anti"), "rest"))
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     joined = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -204,16 +200,36 @@ def _possible(percent: int) -> Column:
     return (left * (100 + percent) >= percent * total) & (differ * (100 + percent) <= (100 - percent) * total)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose sets are similar."""
-    maps = [sets.select(F.col("id").alias(c), F.col("size").alias(f"{c}_size"), F.col("map").alias(f"{c}_map")) for c in ("a", "b")]
-    differ = F.aggregate(F.zip_with("a_map", "b_map", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    possible = differ * (100 + percent) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
-    pairs = saved(pairs.join(maps[0], "a").join(maps[1], "b").filter(possible).select("a", "b"), "pairs")
+def _may_match(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and bitmaps don't rule similarity out."""
+    for maps in (_MAPS, ["map"]):
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", *maps)]), side)
+        if maps == ["map"]:
+            differ = F.aggregate(F.zip_with("a_map", "b_map", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        else:
+            differ = sum(F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in maps)
+        total = F.col("a_n") + F.col("b_n")
+        near = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+        pairs = pairs.filter(near & (differ * (100 + percent) <= (100 - percent) * total)).select("a", "b")
+    return saved(pairs, "pairs")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarray]], percent: int) -> DataFrame:
+    """The pairs (a, b) of ids whose sets are similar. Each set is read from one of its documents."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    chosen = saved(sets.select("id", "key").join(ids, "id"), "chosen")
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            own = [(i, s) for i, s in zip(piece.column("id").to_pylist(), sets_of(piece.column("text")), strict=True) if len(s) and _identity(s) == i]  # keys may repeat
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in own], pa.int64()), pa.array([s.astype(">u8").tobytes() for _, s in own], pa.binary())], ["id", "set"])
+
+    full = saved(docs.join(chosen, "key").select("id", "text").mapInArrow(store, "id long, set binary"), "members")
     parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / TRIE).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")
-    others = pairs.join(parts, "b").select("b", part, "a").join(sets.select(F.col("id").alias("a"), "set"), "a")
-    ones = parts.select("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(sets.select(F.col("id").alias("b"), "set"), "b")
+    others = pairs.join(parts, "b").select("b", part, "a").join(full.select(F.col("id").alias("a"), "set"), "a")
+    ones = parts.select("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(full.select(F.col("id").alias("b"), "set"), "b")
     ones = ones.select(*[F.col(c).alias(c) for c in ("b", "part", "set")])
 
     def compare(one: pa.Table, many: pa.Table) -> pa.Table:
