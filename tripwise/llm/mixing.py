@@ -66,5 +66,5 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """One row per copy that the mix takes, numbered from 0 in ``copy``."""
-    copies = F.sequence(F.lit(1), F.col("copies").cast("int"))
-    return mixed.filter("copies > 0").withColumn("copy", F.explode(copies) - 1).drop("copies")
+    copies = F.sequence(F.lit(0), F.col("copies").cast("int") - 1)
+    return mixed.filter("copies > 0").withColumn("copy", F.explode(copies)).drop("copies")
