@@ -101,7 +101,7 @@ class _Encoder:
     """Encodes each distinct piece once per process; its ids stay in flat arrays."""
 
     # Pieces remembered at once; beyond it the memory starts anew, which only costs time.
-    MOST = 4_000_000
+    MOST = 2_000_000
 
     def __init__(self, tokenizer: bytes):
         from tokenizers import Tokenizer
@@ -124,10 +124,12 @@ class _Encoder:
                 self.forget()
                 return self.encode(data, starts)
             raw = data.tobytes()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [raw[starts[i] : ends[i]].decode() for i in first[new]], add_special_tokens=False)]
+            found = []
+            for at in range(0, len(new), 4096):  # the tokeniser's results take far more memory than their ids
+                some = [raw[starts[i] : ends[i]].decode() for i in first[new[at : at + 4096]]]
+                found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-            self.ids = np.concatenate([self.ids.astype(kind), np.fromiter((i for ids in found for i in ids), kind)])
+            self.ids = np.concatenate([self.ids.astype(kind), np.concatenate(found).astype(kind)])
             places = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(new))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
             where = np.searchsorted(self.hashes, hashes[new])
