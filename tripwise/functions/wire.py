@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # Tokens of a Python dict display: quoted strings, date calls, numbers, constants,
 # punctuation and white space.
 LEGACY_TOKEN = (
-    r"(?s)'(?:[^'\\]|\\.)*'"
-    r'|"(?:[^"\\]|\\.)*"'
+    r"(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+    r'|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
     r"|datetime\.date\(\s*\d+\s*,\s*\d+\s*,\s*\d+\s*\)"
     r"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
     r"|None|True|False"
@@ -27,7 +27,7 @@ LEGACY_TOKEN = (
 
 # Escapes that differ between Python string displays and JSON strings. Each pattern
 # only matches where the backslash is not itself escaped.
-_UNESCAPED = r"(?<!\\)((?:\\\\)*)"
+_UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
 
 
 def _json_string_body(body: Column, quote: str) -> Column:
@@ -61,9 +61,9 @@ def _token_as_json(t: Column) -> Column:
 
 
 def _legacy_tokens_as_json(text: Column) -> Column:
-    """The token-wise JSON rewrite of ``text``, or null when ``text`` is not all tokens."""
+    """The token-wise JSON rewrite of ``text``, or null when ``text`` is not all tokens or nests a dict."""
     tokens = F.regexp_extract_all(text, F.lit(LEGACY_TOKEN), F.lit(0))
-    whole = F.array_join(tokens, "") == text
+    whole = (F.array_join(tokens, "") == text) & (F.size(F.filter(tokens, lambda t: t == "{")) == 1)
     return F.when(whole, F.array_join(F.transform(tokens, _token_as_json), ""))
 
 
@@ -76,20 +76,26 @@ def _braced(text: Column) -> Column:
     return bare.startswith("{") & bare.endswith("}")
 
 
+def single_value(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant; null if it is malformed or anything follows.
+
+    The parser stops after the first value. Set into a list and into an object, text that
+    goes on breaks at least one of them or adds a list element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & held.isNotNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else."""
-    return (_braced(text) & F.try_parse_json(text).isNotNull()).eqNullSafe(True)
+    return (_braced(text) & single_value(text).isNotNull()).eqNullSafe(True)
 
 
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` is one JSON value (object, array or scalar) with nothing after it."""
-    bare = F.btrim(text, F.lit(_JSON_SPACE))
-    closed = (
-        F.when(bare.startswith("{"), bare.endswith("}"))
-        .when(bare.startswith("["), bare.endswith("]"))
-        .otherwise(F.lit(True))
-    )
-    return (F.try_parse_json(text).isNotNull() & closed).eqNullSafe(True)
+    return single_value(text).isNotNull()
 
 
 def legacy_as_json(text: Column) -> Column:
@@ -105,7 +111,7 @@ def parse_payload(text: Column) -> Column:
     text that is not valid JSON, so current payloads are parsed once and never
     tokenized. (The rewrite keeps the outer braces and white space of the text.)
     """
-    direct = F.try_parse_json(text)
+    direct = single_value(text)
     rewritten = F.try_parse_json(_legacy_tokens_as_json(text))
     return F.when(~_braced(text).eqNullSafe(True), F.lit(None)).when(direct.isNotNull(), direct).otherwise(rewritten)
 

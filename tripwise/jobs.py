@@ -253,8 +253,10 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed response records: hotels, itinerary, request and error."""
-    return ing.ingest_responses(read_table(spark, folder, "response_log"))
+    """Parsed response records: hotels, itinerary, request and error; rejects are written below the state root."""
+    log = read_table(spark, folder, "response_log")
+    ing.response_rejects(ing.classify_responses(log)).write.parquet(f"{_run_dir(spark, 'responses')}/rejects")
+    return ing.ingest_responses(log)
 
 
 def generation_error_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,8 +56,8 @@ def click_history(views: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
         views.where(F.col("customer_id").isNotNull())
         .withColumn("_b", bucket_of("ts", bucket))
         .groupBy("customer_id", "_b")
-        .agg(F.collect_list(F.struct("ts", "seq", "hotel_viewed")).alias("_views"))
-        .select("customer_id", "_b", F.array_sort(F.array_distinct("_views")).alias("_views"))
+        .agg(F.collect_set(F.struct("ts", "seq", "hotel_viewed")).alias("_views"))
+        .select("customer_id", "_b", F.array_sort("_views").alias("_views"))
     )
     return history_from_chunks(chunks)
 

@@ -197,6 +197,10 @@ RESPONSE_SCHEMA = (
 )
 
 
+# A price written as a JSON number; quoted, it keeps its digits through parsing.
+NUMERIC_PRICE = r'("Price"\s*+:\s*+)(-?+[0-9][0-9.eE+-]*+)'
+
+
 def classify_responses(messages: DataFrame) -> DataFrame:
     """Parse each distinct response record; rejects carry ``reason``.
 
@@ -212,7 +216,7 @@ def classify_responses(messages: DataFrame) -> DataFrame:
         ~(F.array_contains(keys, "hotels") & F.array_contains(keys, "itinerary")), F.lit(MISSING_KEY)
     )
     parsed = with_text.withColumn("reason", reason).withColumn(
-        "_r", F.when(F.col("reason").isNull(), F.from_json(F.col("_text"), RESPONSE_SCHEMA))
+        "_r", F.when(F.col("reason").isNull(), F.from_json(F.regexp_replace("_text", NUMERIC_PRICE, r'$1"$2"'), RESPONSE_SCHEMA))
     )
     hotels = F.transform(
         F.coalesce(F.col("_r.hotels"), F.array().cast(OFFERS)),

@@ -10,9 +10,8 @@ from tripwise.operators.catalog import ATTACH_HOTELS_SQL
 from tripwise.operators.clickstream import ATTACH_LAST_VIEWED_SQL
 from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_sources_fit
 
-# Relative standard deviation of the distinct-count sketches: estimates stay well
-# within 5% of the exact count.
-SKETCH_RSD = 0.01
+# Sketch entries as a power of two: estimates stay within a few hundredths of the count.
+SKETCH_LOG2_SIZE = 14
 
 
 def searches_without_prior_view(answered: DataFrame) -> DataFrame:
@@ -38,21 +37,21 @@ def last_viewed_outside_destination(
     return outside.select("request_id", "location", "session_data")
 
 
-def approx_distinct_viewers_by_hotel(views: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_distinct_viewers_by_hotel(views: DataFrame, log2_size: int = SKETCH_LOG2_SIZE) -> DataFrame:
     """Estimated distinct customers per viewed hotel (mergeable sketches, map-side combined)."""
     return (
         views.where(F.col("hotel_viewed").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("hotel_viewed")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("viewers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_size)).cast("double").alias("viewers_estimate"))
     )
 
 
-def approx_distinct_searchers_by_location(searches: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_distinct_searchers_by_location(searches: DataFrame, log2_size: int = SKETCH_LOG2_SIZE) -> DataFrame:
     """Estimated distinct customers searching each location."""
     return (
         searches.where(F.col("location").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("location")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("searchers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_size)).cast("double").alias("searchers_estimate"))
     )
 
 

@@ -7,6 +7,9 @@ the previous snapshot current and can simply be rerun. Merges are idempotent.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +91,9 @@ def upsert_click_history(spark: SparkSession, root: str, views: DataFrame) -> Da
 
 def merge_chunk_rows(chunks: DataFrame) -> DataFrame:
     """Merge chunk rows of the same ``(customer_id, _b)``: union, drop repeated views, sort."""
-    merged = chunks.groupBy("customer_id", "_b").agg(F.flatten(F.collect_list("_views")).alias("_views"))
-    return merged.select("customer_id", "_b", F.array_sort(F.array_distinct("_views")).alias("_views"))
+    views = chunks.select("customer_id", "_b", F.explode("_views").alias("_view"))
+    merged = views.groupBy("customer_id", "_b").agg(F.collect_set("_view").alias("_views"))
+    return merged.select("customer_id", "_b", F.array_sort("_views").alias("_views"))
 
 
 def append_history_chunks(views: DataFrame, folder: str, batch_id: int, bucket: str = DEFAULT_BUCKET) -> None:
@@ -119,9 +123,6 @@ def _prepare_days(searches: DataFrame, views: DataFrame, path: str, bucket: str)
     Rows: ``_part`` = ``answer`` (per search) or ``last`` (per customer and day).
     """
     spark = searches.sparkSession
-    if committed_children(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]):
-        return spark.read.parquet(path)
-
     def day_key(df):
         return df.withColumn("_cust", F.col("customer_id")).withColumn("_day", utc_day("ts")).withColumn(
             "customer_id", F.when(F.col("customer_id").isNotNull(), F.struct("customer_id", "_day"))
@@ -166,15 +167,17 @@ def backfill_last_viewed_by_day(
     view per customer. The within-day work for all days runs first, in parallel; the
     daily loop then only joins the carried state and commits, per day, one atomic
     write holding that day's answers and the state after it. A rerun skips committed
-    days and resumes at the first unfinished one. The list of days is bounded by the
+    days and answers the others, those that are new since then included. The list of days is bounded by the
     time span, not by the data volume. ``max_days`` bounds how many unfinished days
     one call processes (for scheduled catch-up runs); the answers returned are those of
     the committed days.
     """
     spark = searches.sparkSession
     processed = 0
-    prepared = _prepare_days(searches, views, f"{work_dir}/prepared", bucket)
-    days = sorted(r[0] for r in prepared.select("_day").distinct().collect() if r[0] is not None)
+    done = [date.fromisoformat(name.removeprefix("day=")) for name in committed_children(spark, work_dir, "day=")]
+    new = ~F.coalesce(utc_day("ts").isin(done), F.lit(False)) if done else F.lit(True)
+    prepared = _prepare_days(searches.where(new), views.where(new), f"{work_dir}/prepared-{uuid.uuid4().hex[:12]}", bucket)
+    days = sorted({*done, *(r[0] for r in prepared.select("_day").distinct().collect() if r[0] is not None)})
     state = None
     for d in days:
         name = f"day={d.isoformat()}"

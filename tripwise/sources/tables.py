@@ -21,12 +21,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of the folder as a stream of files named ``<name>*.parquet``.
+    """Read one table of the folder as a stream of ``<name>*.parquet``, files or folders of part files.
 
-    New files with that prefix dropped into the folder arrive as new micro-batches,
+    New ones with that prefix dropped into the folder arrive as new micro-batches,
     which is how a landing folder is replayed as a stream.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
