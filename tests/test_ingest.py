@@ -160,3 +160,12 @@ def test_legacy_rewrite_round_trips_python_displays(spark):
             assert json.loads(payload) == {k: _as_json_value(v) for k, v in d.items()}, t
 
     check()
+
+
+def test_customer_ids_are_text_or_numbers_written_without_a_point(spark):
+    # payloads made up for this test
+    ids = {"1": "view", '"1.0"': "view", "12345678901234567890": "view", "1.0": "reject", "1e0": "reject", "2.5": "reject"}
+    rows = [("user_activity", 0, i, None, f'{{"customer_id": {v}, "hotel_viewed": "h"}}'.encode()) for i, v in enumerate(ids)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    got = {r.offset: r.kind for r in ing.classify_records(log).select("offset", "kind").collect()}
+    assert got == dict(enumerate(ids.values()))

@@ -240,3 +240,18 @@ def test_hotel_cards_survive_a_restart(spark, tmp_path):
     services.run_hotel_cards(stream_table(spark, str(land), "response_log", 1), out, ckpt)
     streamed = sorted(map(tuple, read_batches(spark, f"{out}/cards").collect()))
     assert streamed == sorted(map(tuple, jobs.hotel_cards(spark, src).collect()))
+
+
+def test_large_ids_stay_exact_and_searches_without_a_customer_are_answered(spark, tmp_path):
+    big, at = 2**60 + 1, "timestamp'2024-01-01 00:00:00'"
+    views = f"SELECT {big}L seq, {at} ts, 'a' customer_id, 'first' hotel_viewed"
+    searches = (f"SELECT 'r' || id request_id, {big}L + 1 + id seq, {at} + make_interval(0, 0, 0, 0, 1) ts, "
+                "if(id = 2, null, if(id = 1, 'b', 'a')) customer_id, 'x' location, 1D guests FROM range(3)")
+    for n, (table, query) in enumerate([("v", views), ("s", searches), ("s", searches.replace("'r'", "'q'"))]):
+        spark.sql(query).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+        if n == 0:
+            continue
+        v, s = (spark.readStream.schema(spark.read.parquet(str(tmp_path / t)).schema).parquet(str(tmp_path / t)) for t in "vs")
+        run_available(lv.stream_last_viewed(lv.view_events(v).unionByName(lv.search_events(s))), str(tmp_path / "cp"), str(tmp_path / "out"))
+    got = {r.request_id: (r.seq, r.session_data, r.viewed_seq) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {f"{p}{i}": (big + 1 + i, *(("first", big) if i == 0 else (None, None))) for p in "rq" for i in range(3)}

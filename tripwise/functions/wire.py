@@ -140,7 +140,8 @@ def is_null_value(v: Column, key: str) -> Column:
 
 
 def is_integer_or_text(v: Column, key: str) -> Column:
-    return field_type(v, key).rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
+    """Text, or a number written without a point; only integers beyond 64 bits have a decimal type of 19 digits or more."""
+    return field_type(v, key).rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23]\d),0\))$")
 
 
 def is_text_or_null(v: Column, key: str) -> Column:

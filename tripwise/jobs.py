@@ -306,7 +306,7 @@ def generate_itineraries(spark: SparkSession, folder: str) -> DataFrame:
     prompts = answers.itinerary_prompts(_searches(spark, folder), read_table(spark, folder, "hotel_views"),
                                         profiles, preferences)
     out = answers.generate_once(prompts, stand_in_factory, f"{_run_dir(spark, 'generate')}/generated",
-                                spark.sparkContext.defaultParallelism)
+                                answers.generation_tasks(_searches(spark, folder)))
     return out.select("request_id", "itinerary", "error")
 
 
@@ -322,7 +322,7 @@ def _answer(spark: SparkSession, folder: str) -> DataFrame:
         stand_in_factory,
         run,
         sink=Broker(folder=f"{run}/search_responses"),
-        parallelism=spark.sparkContext.defaultParallelism,
+        parallelism=answers.generation_tasks(_searches(spark, folder)),
     )
 
 

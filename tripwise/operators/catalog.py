@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import offer_struct, price_text
-from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, fits
 from tripwise.schemas import OFFERS
 
 CATALOG_COLUMNS = ["Location", "Hotel", "Price", "Room_Size"]
@@ -73,12 +72,7 @@ def offers_by_location(hotels: DataFrame) -> DataFrame:
     )
 
 
-def attach_hotels(
-    searches: DataFrame,
-    hotels: DataFrame,
-    location_col: str = "location",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def attach_hotels(searches: DataFrame, hotels: DataFrame, location_col: str = "location") -> DataFrame:
     """Add ``hotels``: every offer at the search's exact location, or an empty list.
 
     A left join on the location text keeps exactly one row per search, since the
@@ -87,8 +81,6 @@ def attach_hotels(
     offers = offers_by_location(hotels).where(F.col("Location").isNotNull()).select(
         F.col("Location").alias("_loc"), F.col("hotels").alias("_hotels")
     )
-    if fits(hotels, max_broadcast_rows):
-        offers = F.broadcast(offers)
     joined = searches.join(offers, F.col(location_col) == F.col("_loc"), "left")
     return joined.drop("_loc").withColumn(
         "hotels", F.coalesce(F.col("_hotels"), F.array().cast(OFFERS))

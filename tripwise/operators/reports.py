@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import utc_day
 from tripwise.operators.catalog import ATTACH_HOTELS_SQL
 from tripwise.operators.clickstream import ATTACH_LAST_VIEWED_SQL
-from tripwise.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_sources_fit
 
 # Sketch entries as a power of two: estimates stay within a few hundredths of the count.
 SKETCH_LOG2_SIZE = 14
@@ -22,14 +21,9 @@ def searches_without_prior_view(answered: DataFrame) -> DataFrame:
     return answered.where(F.col("viewed_seq").isNull()).select("request_id", "customer_id", "ts")
 
 
-def last_viewed_outside_destination(
-    answered: DataFrame, hotels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def last_viewed_outside_destination(answered: DataFrame, hotels: DataFrame) -> DataFrame:
     """Searches whose last-viewed hotel is not in the catalog at the searched location."""
-    pairs = broadcast_if_sources_fit(
-        hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel")).distinct(), [hotels],
-        max_broadcast_rows,
-    )
+    pairs = hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel")).distinct()
     recommended = answered.where(F.col("session_data").isNotNull())
     outside = recommended.join(
         pairs, (F.col("location") == F.col("_loc")) & (F.col("session_data") == F.col("_hotel")), "left_anti"
@@ -55,30 +49,20 @@ def approx_distinct_searchers_by_location(searches: DataFrame, log2_size: int =
     )
 
 
-def searches_without_hotels(
-    searches: DataFrame, hotels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def searches_without_hotels(searches: DataFrame, hotels: DataFrame) -> DataFrame:
     """Searches whose location is null or equals no catalog Location exactly."""
-    locations = broadcast_if_sources_fit(
-        hotels.select(F.col("Location").alias("_loc")).where(F.col("_loc").isNotNull()).distinct(), [hotels],
-        max_broadcast_rows,
-    )
+    locations = hotels.select(F.col("Location").alias("_loc")).where(F.col("_loc").isNotNull()).distinct()
     return searches.join(locations, F.col("location") == F.col("_loc"), "left_anti").select("request_id", "location")
 
 
-def searches_missing_customer_data(searches: DataFrame, profiles: DataFrame, preferences: DataFrame,
-                                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def searches_missing_customer_data(searches: DataFrame, profiles: DataFrame, preferences: DataFrame) -> DataFrame:
     """Searches whose customer lacks a profile or preferences, with which one exists."""
     p = profiles.select(F.col("customer_id").alias("_pid"))
     h = preferences.select(F.col("customer_id").alias("_hid"))
-    ids = broadcast_if_sources_fit(
-        p.join(h, p["_pid"] == h["_hid"], "full").select(
-            F.coalesce("_pid", "_hid").alias("_cid"),
-            F.col("_pid").isNotNull().alias("_hp"),
-            F.col("_hid").isNotNull().alias("_hh"),
-        ),
-        [profiles, preferences],
-        max_broadcast_rows // 2,
+    ids = p.join(h, p["_pid"] == h["_hid"], "full").select(
+        F.coalesce("_pid", "_hid").alias("_cid"),
+        F.col("_pid").isNotNull().alias("_hp"),
+        F.col("_hid").isNotNull().alias("_hh"),
     )
     flagged = searches.join(ids, searches["customer_id"] == ids["_cid"], "left").select(
         "request_id",
@@ -93,8 +77,7 @@ def _metric(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
-def slice_control_totals(answered: DataFrame, views: DataFrame, hotels: DataFrame,
-                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def slice_control_totals(answered: DataFrame, views: DataFrame, hotels: DataFrame) -> DataFrame:
     """One row of exact control totals of the minimum personalization job.
 
     ``answered`` is the output of ``attach_last_viewed`` with ``location`` and
@@ -102,12 +85,8 @@ def slice_control_totals(answered: DataFrame, views: DataFrame, hotels: DataFram
     searches, so no offer list is built just to be counted. The three totals come from
     three aggregations folded into one row by a keyed union, not by joins.
     """
-    per_location = broadcast_if_sources_fit(
-        hotels.where(F.col("Location").isNotNull()).groupBy(F.col("Location").alias("_loc")).agg(
-            F.count(F.lit(1)).alias("_offers")
-        ),
-        [hotels],
-        max_broadcast_rows,
+    per_location = hotels.where(F.col("Location").isNotNull()).groupBy(F.col("Location").alias("_loc")).agg(
+        F.count(F.lit(1)).alias("_offers")
     )
     offers = F.coalesce(F.col("_offers"), F.lit(0))
     counted = answered.join(per_location, F.col("location") == F.col("_loc"), "left")
@@ -143,9 +122,7 @@ def normalize_place(text: Column) -> Column:
     return F.lower(F.regexp_replace(stripped, r"(?U)\s+", " "))
 
 
-def location_match_report(
-    searches: DataFrame, hotels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def location_match_report(searches: DataFrame, hotels: DataFrame) -> DataFrame:
     """Searched locations with no exact catalog match, and the catalog texts they resemble.
 
     A catalog Location is a candidate when its normalized text, or the normalized
@@ -153,8 +130,7 @@ def location_match_report(
     """
     catalog = hotels.select(F.col("Location").alias("_loc")).where(F.col("_loc").isNotNull()).distinct()
     unmatched = searches.where(F.col("location").isNotNull()).join(
-        broadcast_if_sources_fit(catalog, [hotels], max_broadcast_rows), F.col("location") == F.col("_loc"),
-        "left_anti",
+        catalog, F.col("location") == F.col("_loc"), "left_anti"
     )
     counts = unmatched.groupBy("location").agg(F.count_distinct("request_id").alias("searches"))
     keys = catalog.select(
@@ -165,7 +141,7 @@ def location_match_report(
         ).alias("_key"),
     )
     matched = counts.withColumn("_norm", normalize_place(F.col("location"))).join(
-        broadcast_if_sources_fit(keys, [hotels], max_broadcast_rows // 2), F.col("_norm") == F.col("_key"), "left"
+        keys, F.col("_norm") == F.col("_key"), "left"
     )
     return matched.groupBy("location", "searches").agg(
         F.sort_array(F.collect_set("_loc")).alias("candidates")
@@ -310,17 +286,11 @@ def destination_demand_by_day(searches: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_match_by_location(answered: DataFrame, hotels: DataFrame,
-                                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def recommendation_match_by_location(answered: DataFrame, hotels: DataFrame) -> DataFrame:
     """Per searched location: searches, how many carry a last-viewed hotel, and how many of
     those hotels the catalog offers at that location. ``answered`` comes from
     ``attach_last_viewed`` and carries ``location``."""
-    pairs = broadcast_if_sources_fit(
-        hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel"), F.lit(True).alias("_in"))
-        .distinct(),
-        [hotels],
-        max_broadcast_rows,
-    )
+    pairs = hotels.select(F.col("Location").alias("_loc"), F.col("Hotel").alias("_hotel"), F.lit(True).alias("_in")).distinct()
     flagged = answered.where(F.col("location").isNotNull()).join(
         pairs, (F.col("location") == F.col("_loc")) & (F.col("session_data") == F.col("_hotel")), "left"
     )

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.operators import ingest as ing
 from tripwise.sources import positions
+from tripwise.streaming.runner import write_batch_once
 
 
-def consume_search_responses(log: DataFrame, root: str) -> DataFrame:
-    """Parse the response records after the committed position and commit the new one.
+def consume_search_responses(log: DataFrame, root: str, handle: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Parse the response records after the committed position, then commit the new one.
 
-    Unparseable records are written to ``<root>/rejects`` and left out of the rows.
+    Unparseable records are written to ``<root>/rejects``, once each, and left out of the
+    rows. ``handle`` gets the rows before the commit, so if it fails or the run stops, the
+    next run delivers them again.
     """
-    delivered = positions.deliver(log, f"{root}/position")
+    delivered, run = positions.fetch(log, f"{root}/position")
     parsed = ing.classify_responses(delivered)
-    rejected = ing.response_rejects(parsed)
-    rejected.write.mode("append").parquet(f"{root}/rejects")
-    return parsed.where(F.col("reason").isNull()).select(
+    write_batch_once(ing.response_rejects(parsed), f"{root}/rejects", run)
+    rows = parsed.where(F.col("reason").isNull()).select(
         "partition",
         "offset",
         "request_id",
@@ -27,3 +31,7 @@ def consume_search_responses(log: DataFrame, root: str) -> DataFrame:
         "itinerary",
         "error",
     )
+    if handle is not None:
+        handle(rows)
+    positions.commit(log.sparkSession, f"{root}/position", run)
+    return rows

@@ -1,40 +1,36 @@
 """Consumer positions for batch reads of a topic log: deliver each record once.
 
-A position maps each partition to its last consumed offset. Every run writes one
-folder holding both the records it delivers and its new position, in one commit,
-so a run either happened entirely or not at all; rerunning after a stop delivers
-the same records again only if the stopped run never committed.
+A position maps each partition to its last consumed offset. Every run first stores the
+records it delivers with the position they lead to. The caller commits the run once it has
+handled them; until then, each new attempt delivers the same records again.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators.common import bounded_broadcast
 from tripwise.schemas import MESSAGES
 from tripwise.sources.broker import Broker, read_topics
-from tripwise.streaming.runner import committed_children, path_exists
+from tripwise.streaming.runner import committed_children, path_exists, write_batch_once
 
 # Topics have few partitions; a position larger than this is not a position.
 MAX_PARTITIONS = 100_000
 
 
 def committed_position(spark: SparkSession, root: str) -> DataFrame | None:
-    """``(partition, committed)``: the greatest committed offset per partition, or None."""
-    if not committed_children(spark, root, "run="):
+    """``(partition, committed)``: the last consumed offset per partition, or None."""
+    run = _runs(spark, root) - 1
+    folder = f"{root}/fetched/batch={run}/_part=position"
+    if run < 0 or not path_exists(spark, folder):
         return None
-    try:
-        runs = spark.read.schema(MESSAGES).option("basePath", root).parquet(f"{root}/run=*/_part=position")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return runs.groupBy("partition").agg(F.max("offset").alias("committed"))
+    return spark.read.schema(MESSAGES).parquet(folder).select("partition", F.col("offset").alias("committed"))
+
+
+def _runs(spark: SparkSession, root: str) -> int:
+    return len(committed_children(spark, f"{root}/committed", "batch="))
 
 
 def new_records(log: DataFrame, position: DataFrame | None) -> DataFrame:
@@ -46,33 +42,48 @@ def new_records(log: DataFrame, position: DataFrame | None) -> DataFrame:
     records = log.dropDuplicates(["partition", "offset"])
     if position is None:
         return records.where(F.lit(False))
-    pos = bounded_broadcast(position, MAX_PARTITIONS)
-    return records.join(pos, "partition").where(F.col("offset") > F.col("committed")).drop("committed")
+    return records.join(position, "partition").where(F.col("offset") > F.col("committed")).drop("committed")
 
 
-def deliver(log: DataFrame, root: str) -> DataFrame:
-    """Deliver the records not yet consumed and commit the new position; returns the records."""
+def fetch(log: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """The records not yet consumed, and the number of this run for ``commit``.
+
+    They are stored together with the position that they lead to. A run that stopped
+    before its commit is repeated under the same number with the same records.
+    """
     spark = log.sparkSession
-    fresh = new_records(log, committed_position(spark, root))
-    ends = log.groupBy("partition").agg(F.max("offset").alias("offset"))
-    previous = committed_position(spark, root)
-    if previous is not None:
-        ends = ends.unionByName(previous.withColumnRenamed("committed", "offset")).groupBy("partition").agg(
-            F.max("offset").alias("offset")
+    run = _runs(spark, root)
+    folder = f"{root}/fetched/batch={run}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        previous = committed_position(spark, root)
+        ends = log.select("partition", "offset")
+        if previous is not None:
+            ends = ends.unionByName(previous.withColumnRenamed("committed", "offset"))
+        ends = ends.groupBy("partition").agg(F.max("offset").alias("offset"))
+        records = new_records(log, previous).select(F.lit("record").alias("_part"), *MESSAGES.fieldNames())
+        position = ends.select(
+            F.lit("position").alias("_part"),
+            *[
+                F.col(c) if c in ("partition", "offset") else F.lit(None).cast(MESSAGES[c].dataType).alias(c)
+                for c in MESSAGES.fieldNames()
+            ],
         )
-    records = fresh.select(F.lit("record").alias("_part"), *MESSAGES.fieldNames())
-    position = ends.select(
-        F.lit("position").alias("_part"),
-        *[
-            F.col(c) if c in ("partition", "offset") else F.lit(None).cast(MESSAGES[c].dataType).alias(c)
-            for c in MESSAGES.fieldNames()
-        ],
-    )
-    folder = f"{root}/run={uuid.uuid4().hex}"
-    records.unionByName(position).write.mode("append").partitionBy("_part").parquet(folder)
+        records.unionByName(position).write.mode("append").partitionBy("_part").parquet(folder)
     if not path_exists(spark, f"{folder}/_part=record"):
-        return spark.createDataFrame([], MESSAGES)
-    return spark.read.schema(MESSAGES).parquet(f"{folder}/_part=record")
+        return spark.createDataFrame([], MESSAGES), run
+    return spark.read.schema(MESSAGES).parquet(f"{folder}/_part=record"), run
+
+
+def commit(spark: SparkSession, root: str, run: int) -> None:
+    """Mark the records of a run as consumed; committing a run twice changes nothing."""
+    write_batch_once(spark.range(1), f"{root}/committed", run)
+
+
+def deliver(log: DataFrame, root: str) -> DataFrame:
+    """Fetch the records not yet consumed and commit them at once; returns the records."""
+    records, run = fetch(log, root)
+    commit(log.sparkSession, root, run)
+    return records
 
 
 def kafka_starting_offsets(position: DataFrame | None, topic: str) -> str:
@@ -91,7 +102,7 @@ def kafka_starting_offsets(position: DataFrame | None, topic: str) -> str:
 
 
 def read_log(spark: SparkSession, broker: Broker, topic: str, root: str) -> DataFrame:
-    """The records a ``deliver`` run needs: from Kafka only those after the committed
+    """The records a ``fetch`` needs: from Kafka only those after the committed
     offsets, from a file log all records (the position filters them)."""
     if broker.is_kafka:
         offsets = kafka_starting_offsets(committed_position(spark, root), topic)
