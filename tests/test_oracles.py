@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from tripwise import jobs
-from tripwise.operators import cards, catalog, clickstream, customers, ingest, reports, searches
+from tripwise.operators import behaviour, cards, catalog, clickstream, customers, ingest, reports, searches
 from tripwise.plans import personalize
 
 CASES = {
@@ -44,6 +44,11 @@ CASES = {
     "destination_demand_by_day": reports.DESTINATION_DEMAND_BY_DAY_SQL,
     "recommendation_match_by_location": reports.RECOMMENDATION_MATCH_BY_LOCATION_SQL,
     "recommendation_freshness": reports.RECOMMENDATION_FRESHNESS_SQL,
+    "customer_sessions": behaviour.CUSTOMER_SESSIONS_SQL,
+    "customer_travel_habits": behaviour.CUSTOMER_TRAVEL_HABITS_SQL,
+    "evaluate_recommendations": behaviour.EVALUATE_RECOMMENDATIONS_SQL,
+    "suggest_destination_hotels": behaviour.SUGGEST_DESTINATION_HOTELS_SQL,
+    "feedback_by_trip_type": reports.FEEDBACK_BY_TRIP_TYPE_SQL,
     "stream_last_viewed": clickstream.ATTACH_LAST_VIEWED_SQL,
     "stream_click_history": clickstream.CLICK_HISTORY_SQL,
     "stream_personalize_searches_minimum": personalize.PERSONALIZE_SEARCHES_MINIMUM_SQL,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions.generators import stand_in_factory
-from tripwise.operators import cards
+from tripwise.operators import behaviour, cards
 from tripwise.operators import catalog as cat
 from tripwise.operators import clickstream as clicks
 from tripwise.operators import customers as cust
@@ -19,13 +19,13 @@ from tripwise.operators import ingest as ing
 from tripwise.operators import itinerary as itin
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
-from tripwise.plans import answers, consuming, maintenance, personalize
+from tripwise.plans import answers, consuming, erasure, maintenance, personalize
 from tripwise.plans import ingest as ing_plan
 from tripwise.schemas import TOPIC_ACTIVITY, TOPIC_RESPONSES
 from tripwise.session import new_run_dir
 from tripwise.sources import broker, positions
 from tripwise.sources.broker import Broker
-from tripwise.sources.tables import read_table, stream_table
+from tripwise.sources.tables import read_table, stream_table, table_path
 from tripwise.streaming import last_viewed as lv
 from tripwise.streaming import services
 from tripwise.streaming.runner import read_batches, run_available
@@ -480,3 +480,39 @@ def recommendation_match_by_location(spark: SparkSession, folder: str) -> DataFr
 def recommendation_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes between each search and the view of the hotel it recommends."""
     return rep.recommendation_freshness(_answered(spark, folder))
+
+
+def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Browsing sessions of every customer, cut at pauses of more than 30 minutes."""
+    return behaviour.customer_sessions(_searches(spark, folder), read_table(spark, folder, "hotel_views"))
+
+
+def customer_travel_habits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's usual trip, stay, destination and hotel, from their own searches and views."""
+    return behaviour.customer_travel_habits(_searches(spark, folder), read_table(spark, folder, "hotel_views"))
+
+
+def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often customers next view the hotel recommended, by strategy and trip type."""
+    return behaviour.evaluate_recommendations(_searches(spark, folder), read_table(spark, folder, "hotel_views"))
+
+
+def suggest_destination_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five hotels at each search's destination, by viewers shared with its last viewed hotel."""
+    return behaviour.suggest_destination_hotels(_answered(spark, folder), read_table(spark, folder, "hotel_views"), _hotels(spark, folder))
+
+
+def feedback_by_trip_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of liked and disliked itineraries per trip type and destination."""
+    return rep.feedback_by_trip_type(read_table(spark, folder, "itinerary_feedback"), _searches(spark, folder))
+
+
+def audit_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    """Which generated itineraries reveal the customer, and how many hotels they name."""
+    return rep.audit_itineraries(ing.ingest_responses(read_table(spark, folder, "response_log")), read_table(spark, folder, "profiles"))
+
+
+def erase_customers(spark: SparkSession, folder: str, ids: tuple[str, ...] = ("1", "2")) -> DataFrame:
+    """Write all tables without the given customers, below the state root; counts per table."""
+    names = [*erasure.OWNED, "itinerary_feedback", *erasure.LOGS]
+    return erasure.erase_customers({n: spark.read.parquet(table_path(folder, n)) for n in names}, list(ids), _run_dir(spark, "erased"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.columns import utc_day
+from tripwise.functions.columns import trip_type, utc_day
 from tripwise.operators.catalog import ATTACH_HOTELS_SQL
 from tripwise.operators.clickstream import ATTACH_LAST_VIEWED_SQL
 
@@ -313,6 +313,27 @@ def recommendation_freshness(answered: DataFrame) -> DataFrame:
     )
 
 
+def feedback_by_trip_type(feedback: DataFrame, searches: DataFrame) -> DataFrame:
+    """Feedback per trip type and searched location, with the shares that liked and disliked the itinerary.
+
+    ``feedback`` names its search; without a known search it is left out.
+    """
+    rated = feedback.where(F.col("request_id").isNotNull()).select("seq", "request_id", "likes_itinerary", "dislikes_itinerary").dropDuplicates(["seq"])
+    asked = searches.select("request_id", trip_type().alias("trip_type"), "location").dropDuplicates(["request_id"])
+    n, liked, disliked = F.count(F.lit(1)), F.count_if("likes_itinerary"), F.count_if("dislikes_itinerary")
+    return rated.join(asked, "request_id").groupBy("trip_type", "location").agg(
+        n.alias("feedback"), liked.alias("liked"), disliked.alias("disliked"), (liked / n).alias("liked_share"), (disliked / n).alias("disliked_share"))
+
+
+FEEDBACK_BY_TRIP_TYPE_SQL = """
+WITH f AS (SELECT DISTINCT seq, request_id, likes_itinerary AS l, dislikes_itinerary AS d FROM itinerary_feedback),
+s AS (SELECT DISTINCT request_id, guests, location FROM searches)
+SELECT CASE WHEN guests = 1 THEN 'BUSINESS' ELSE 'FUN' END AS trip_type, location, count(*) AS feedback,
+       count(*) FILTER (WHERE l) AS liked, count(*) FILTER (WHERE d) AS disliked,
+       count(*) FILTER (WHERE l) / count(*) AS liked_share, count(*) FILTER (WHERE d) / count(*) AS disliked_share
+FROM f JOIN s USING (request_id) GROUP BY ALL
+"""
+
 DESTINATION_DEMAND_BY_DAY_SQL = """
 SELECT location, CAST(timezone('UTC', ts) AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS searches,
@@ -355,3 +376,28 @@ SELECT request_id, customer_id, lv.hotel AS session_data, lv.ts AS viewed_at,
        (epoch_us(ts) - epoch_us(lv.ts)) / 60000000.0 AS minutes_since_view
 FROM w WHERE k = 1 AND lv.hotel IS NOT NULL
 """
+
+
+def _named_in(text: Column, name: Column) -> Column:
+    """``name`` stands in ``text`` with no letter or digit right before or after it; both are normalized."""
+    edge = r"[\p{L}\p{Nd}]"
+    quoted = F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    pattern = F.concat(F.lit(rf"(?<!{edge})\Q"), quoted, F.lit(rf"\E(?!{edge})"))
+    return F.coalesce((name != "") & text.contains(name) & F.rlike(text, pattern), F.lit(False))
+
+
+def audit_itineraries(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Whether each itinerary names its customer or their home, and how many of its hotels it names.
+
+    Case and the amount of white space don't matter. Responses without an itinerary are left out.
+    """
+    who = profiles.select(F.col("customer_id").alias("_pid"), normalize_place(F.col("customer_name")).alias("_name"), normalize_place(F.col("customer_home")).alias("_home"))
+    hotels = F.array_distinct(F.transform(F.filter("hotels", lambda h: h["Hotel"].isNotNull()), lambda h: normalize_place(h["Hotel"])))
+    written = responses.where(F.col("itinerary").isNotNull()).select(
+        "partition", "offset", "customer_id", normalize_place(F.col("itinerary")).alias("_text"), hotels.alias("_hotels"))
+    return written.join(who, F.col("customer_id") == F.col("_pid"), "left").select(
+        "partition", "offset", "customer_id",
+        _named_in(F.col("_text"), F.col("_name")).alias("names_customer"),
+        _named_in(F.col("_text"), F.col("_home")).alias("names_home"),
+        F.coalesce(F.array_size(F.filter("_hotels", lambda h: _named_in(F.col("_text"), h))), F.lit(0)).alias("named_hotels"),
+    )
