@@ -75,6 +75,9 @@ def test_mix_repeats_documents_by_their_source_rate(docs, empty):
         rate = r.target / r.source_size
         assert r["size"] == len(_words(r.text))
         assert int(rate + 1e-9) <= r.copies <= min(2, int(rate) + 1)
+    for source, (_, target) in targets.items():
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in own) - target) <= max(r["size"] for r in own) / 2
     copies = mixing.repeat_documents(mixing.mix_sources(docs, [3, 1, 2])).count()
     assert copies == sum(r.copies for r in rows)
     assert mixing.mix_sources(empty, [3, 1, 2]).count() == 0

@@ -2,7 +2,9 @@
 
 Words are summed per source, targets become repetition rates, and each document is taken
 floor(rate) times plus once more with the probability of the remaining fraction. The draw
-comes from a hash of the document's id, so reruns agree.
+comes from a hash of the document's id, so reruns agree. A few long documents could still carry
+a source far from its target; the draw that separates taken from left documents is therefore
+set, near the fraction, where the words taken come nearest to it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.tables import column, saved, unused
 
+# Draws are whole numbers below this.
+DRAWS = 1 << 12
+
 
 def word_count(text: Column) -> Column:
     """Number of words between white space; 0 for null."""
@@ -49,19 +54,29 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     new names is replaced. An empty table gives no rows.
     """
     names = ("size", "source_size", "target", "copies")
-    size, own, place = unused(docs, "_size"), unused(docs, "_source"), "_place"
-    sized = docs.withColumns({size: word_count(column(text)), own: F.struct(column(source).isNull(), F.coalesce(column(source), F.lit("")))})
-    totals = sized.groupBy(own).agg(F.sum(size).alias("source_size"))
-    turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col(place) - 1) % len(weights) + 1).cast("int"))
-    ranked = totals.withColumn(place, F.row_number().over(Window.orderBy(own))).withColumn("weight", turn)
-    targets = source_targets(saved(ranked, "sources"), share, most).select(
-        F.col(own), F.struct("source_size", "target").alias(unused(docs, "_of")))
-    of = unused(docs, "_of")
-    rate = F.when(F.col(f"{of}.source_size") > 0, F.col(f"{of}.target") / F.col(f"{of}.source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(column(key), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+    size, own, draw, of = (unused(docs, n) for n in ("_size", "_source", "_draw", "_of"))
+    sized = docs.withColumns({
+        size: word_count(column(text)),
+        own: F.struct(column(source).isNull(), F.coalesce(column(source), F.lit(""))),
+        draw: F.pmod(F.xxhash64(column(key), F.lit(seed)), F.lit(DRAWS)),
+    })
+    drawn = saved(sized.groupBy(own, draw).agg(F.sum(size).alias("words")), "draws")  # at most DRAWS rows for each source
+    turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("place") - 1) % len(weights) + 1).cast("int"))
+    totals = drawn.groupBy(own).agg(F.sum("words").alias("source_size"))
+    ranked = totals.withColumn("place", F.row_number().over(Window.orderBy(own))).withColumn("weight", turn)
+    targets = source_targets(saved(ranked, "sources"), share, most)
+
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    missing = F.col("target") - F.floor(rate) * F.col("source_size")
+    so_far = F.sum("words").over(Window.partitionBy(own).orderBy(draw))
+    ends = drawn.join(targets, own).withColumn("end", F.struct(F.abs(so_far - missing).alias("off"), (F.col(draw) + 1).alias("draw")))
+    none = F.struct(missing.alias("off"), F.lit(0).cast("long").alias("draw"))
+    rates = ends.groupBy(own).agg(F.struct(
+        F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.first(F.floor(rate)).alias("whole"),
+        F.least(F.min("end"), F.first(none))["draw"].alias("below")).alias(of))
+    copies = F.col(f"{of}.whole") + (column(draw) < F.col(f"{of}.below")).cast("long")
     kept = [column(c) for c in docs.columns if c.lower() not in names]
-    return sized.join(targets, own).select(*kept, column(size).alias("size"), F.col(f"{of}.source_size"), F.col(f"{of}.target"), copies.alias("copies"))
+    return sized.join(rates, own).select(*kept, column(size).alias("size"), F.col(f"{of}.source_size"), F.col(f"{of}.target"), copies.alias("copies"))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
