@@ -71,9 +71,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     so_far = F.sum("words").over(Window.partitionBy(own).orderBy(draw))
     ends = drawn.join(targets, own).withColumn("end", F.struct(F.abs(so_far - missing).alias("off"), (F.col(draw) + 1).alias("draw")))
     none = F.struct(missing.alias("off"), F.lit(0).cast("long").alias("draw"))
-    rates = ends.groupBy(own).agg(F.struct(
+    rates = saved(ends.groupBy(own).agg(F.struct(
         F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.first(F.floor(rate)).alias("whole"),
-        F.least(F.min("end"), F.first(none))["draw"].alias("below")).alias(of))
+        F.least(F.min("end"), F.first(none))["draw"].alias("below")).alias(of)), "rates")  # of known size, so documents of a large source stay where they are
     copies = F.col(f"{of}.whole") + (column(draw) < F.col(f"{of}.below")).cast("long")
     kept = [column(c) for c in docs.columns if c.lower() not in names]
     return sized.join(rates, own).select(*kept, column(size).alias("size"), F.col(f"{of}.source_size"), F.col(f"{of}.target"), copies.alias("copies"))
