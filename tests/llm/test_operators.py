@@ -137,6 +137,8 @@ def test_tokens_equal_those_of_whole_texts(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    marked = ["a <|endoftext|> b", "end<|endoftext|><|endoftext|>next  <|endoftext|>", "<|endoftext", "|> cut"]  # made up for this test
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(marked)], "doc_id long, text string"))
     tokens.write_tokens(docs, str(tmp_path / "t"), file)
     rows = sorted(tokens.read_tokens(spark, str(tmp_path / "t"), with_ids=True).collect(), key=lambda r: r.start)
     whole, start = Tokenizer.from_file(file), 0
@@ -147,6 +149,17 @@ def test_tokens_equal_those_of_whole_texts(spark, docs, empty, tmp_path):
     assert tokens.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_added_tokens_stay_whole_with_what_they_depend_on():
+    import pyarrow as pa
+    from tokenizers import AddedToken, Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole.add_tokens([AddedToken("<mask>", lstrip=True, rstrip=True), AddedToken("unit", single_word=True), AddedToken("two words 2")])
+    texts = ["fill  <mask>  here", "unit1 unit unit-2 subunit", "in two words 2x", "<ma", "sk> one"]  # made up for this test
+    ids, ends = tokens.encode_texts(tokens._Encoder(whole.to_str().encode()), pa.array(texts), None)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_quality_is_learnt(spark, empty):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -79,20 +79,28 @@ class Codes:
         return out
 
 
-def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _piece_starts(data: np.ndarray, offsets: np.ndarray, added: list[bytes]) -> np.ndarray:
     """Where texts can be cut without changing their ids.
 
     The tokeniser's own word pattern always ends a word where white space follows anything
-    else, and where anything but a letter follows an ASCII letter.
+    else, and where anything but a letter follows an ASCII letter. Its ``added`` tokens are
+    found before words are, so no cut lies in one. Nor does one lie at its edges, since
+    such a token may depend on the character beside it or take in white space.
     """
     begins = np.zeros(len(data) + 1, bool)
-    begins[offsets] = True
     if len(data) > 1:
         before, after = data[:-1], data[1:]
         solid = (before > 32) & (before < 127)  # bytes from 128 on may end a wide space
         latin = np.zeros(len(before), bool)
         latin[1:] = (before[1:] >= 128) & (before[:-1] >= 0xC3) & (before[:-1] < 0xE0)
         begins[1:-1] |= (_SPACE[after] & (solid | latin)) | (_LETTER[before] & (after < 128) & ~_LETTER[after])
+    raw = data.tobytes() if added else b""
+    for token in added:
+        at = raw.find(token)
+        while at >= 0:
+            begins[at : at + len(token) + 1] = False
+            at = raw.find(token, at + 1)
+    begins[offsets] = True
     begins[len(data)] = False
     return np.flatnonzero(begins)
 
@@ -107,6 +115,7 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
         self.forget()
 
     def forget(self) -> None:
@@ -144,7 +153,7 @@ class _Encoder:
 def encode_texts(encoder: _Encoder, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in turn, each closed by ``end_id``, and where each text's ids end."""
     data, offsets = text_bytes(texts)
-    starts = _piece_starts(data, offsets)
+    starts = _piece_starts(data, offsets, encoder.added)
     ids, count = encoder.encode(data, starts) if len(starts) else (np.zeros(0, np.uint16), np.zeros(0, np.int64))
     ends = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(starts, offsets[1:])]
     if end_id is None:
