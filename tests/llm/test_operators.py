@@ -234,6 +234,20 @@ def test_licence_phrases_are_all_found(docs, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_notices_need_their_words_and_yield_to_longer_ones(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    want = {
+        "Text licensed under CC BY-NC 4.0": {"cc-by-nc"},
+        "Text licensed under CC BY 4.0": {"cc-by"},
+        "One is licensed under CC BY, one licensed under CC BY-NC": {"cc-by", "cc-by-nc"},
+        "He wrote about the GNU General Public License": {"gpl"},
+        gpl: {"gpl", "gpl-notice"},
+        "Licensed under the Apache License, Version 2.0": {"apache", "apache-notice"},
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t,) for t in want], "text string")).collect()
+    assert {r.text: {m.label for m in r.matches} for r in found} == want
+
+
 def test_hashes_do_not_depend_on_neighbours():
     import pyarrow as pa
 

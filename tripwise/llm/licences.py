@@ -2,7 +2,9 @@
 
 Each template lists its words by position. Its rarest words over all documents (highest
 inverse document frequency) are looked up in a text; those that agree on where the template
-would begin make a candidate, which holds if the template's key phrase stands there whole.
+would begin make a candidate, which holds if the template's key phrase stands there whole
+and enough of its other words are in place. Where a longer notice explains the key phrase of
+a shorter one, only the longer one holds.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ NOTICES = [
     Template("reserved", "all rights reserved", "all rights reserved"),
 ]
 RARE_WORDS = 3
+# Of a notice's words, the share that must be in place.
+LEAST_SHARE = 0.6
 
 
 def _ids(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +78,8 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, text
     """Add ``n_words``, ``matches`` (label, start word, share of the template's words in place)
     and ``score`` (the largest share, 0 without a match) to every document.
 
-    Words are lower-case runs of letters and digits. Null and empty texts have none. Rows that
+    A template that is its own key is a phrase and counts wherever it stands. Words are
+    lower-case runs of letters and digits. Null and empty texts have none. Rows that
     repeat are treated alike. Columns of ``docs`` with one of the new names are replaced.
     """
     templates = PHRASES + NOTICES if templates is None else templates
@@ -87,6 +92,7 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, text
         at = next(i for i in range(len(ids)) if (ids[i : i + len(key)] == key).all())
         rare = at + np.lexsort((np.arange(len(key)), rarity[key]))[:RARE_WORDS]
         index.append((t.label, ids, at, len(key), rare))
+    index.sort(key=lambda t: -len(t[1]))
     anchors = np.zeros(len(vocabulary) + 1, bool)
     anchors[np.concatenate([ids[rare] for _, ids, _, _, rare in index])] = True
 
@@ -99,6 +105,7 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, text
             ids, of, bounds = _ids(piece.column(whole), vocabulary)
             matches: list[list[dict]] = [[] for _ in range(piece.num_rows)]
             places = np.flatnonzero(anchors[ids])
+            explained = np.zeros(len(ids), np.int64)  # by the longest notice that has the word in place: its length
             for label, words, key, size, rare in index:
                 begin, votes = np.unique(np.concatenate([places[ids[places] == words[r]] - r for r in rare]), return_counts=True)
                 begin = begin[votes == len(rare)]
@@ -111,7 +118,12 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, text
                 for b in begin[same]:
                     t = of[b + key]
                     low, high = max(b, bounds[t]), min(b + len(words), bounds[t + 1])
-                    share = float((ids[low:high] == words[low - b : high - b]).mean() * (high - low) / len(words))
+                    placed = ids[low:high] == words[low - b : high - b]
+                    share = float(placed.sum() / len(words))
+                    if size < len(words):
+                        if share < LEAST_SHARE or (explained[b + key : b + key + size] > len(words)).all():
+                            continue
+                        explained[low:high] = np.maximum(explained[low:high], placed * len(words))
                     matches[t].append({"label": label, "start": int(low - bounds[t]), "share": share})
             rows = [{"n_words": int(n), "matches": m} for n, m in zip(np.diff(bounds), matches, strict=True)]
             yield piece.set_column(piece.num_columns - 1, piece.schema.field(piece.num_columns - 1), pa.array(rows, piece.schema.field(piece.num_columns - 1).type))
