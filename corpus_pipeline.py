@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with the columns of
 ``documents``; the last returns one row for each encoded document. Null and empty texts pass
-every stage, rows that repeat leave the second stage once, and an empty table stays empty.
+every stage, rows that repeat leave the second stage once, with or without an id, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -29,10 +30,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by similar five-word shingles."""
-    linked = jaccard.link_documents(docs.select("doc_id", "text"), shingle=5, percent=80)
-    kept = linked.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the document with the smallest id of each group linked by similar five-word shingles.
+
+    Rows are told apart by id and text, so different texts under one id, or without one, are
+    judged each on its own. Documents without an id come last in their group.
+    """
+    told = docs.select(*COLUMNS, F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.col("doc_id").isNull(), F.coalesce("text", F.lit(""))).alias("row"))
+    keys = told.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row").alias("key"), "text")
+    linked = jaccard.link_documents(keys, shingle=5, percent=80, key="key")
+    kept = linked.filter("key.row = component_id.row").select("key.row").distinct()
+    return told.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
