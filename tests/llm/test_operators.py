@@ -100,6 +100,18 @@ def test_words_that_stand_only_by_one_value_disclose_it(spark):
     assert {(r.key, r.word) for r in found.collect() if r.word != "office"} == {(i, "zanzibar") for i in range(4)}
 
 
+def test_words_disclose_values_of_one_or_two_documents(spark):
+    # people and values made up for this test
+    rows = [(0, "Bo Li of room 4711 " + "sees the city " * 20 + "bo.li@example.com"), (1, "Ada has the card 4111 1111 1111 1111"), (2, "the city of Ada: 4111-1111-1111-1111")]
+    rows += [(i, "the city has room of card sees") for i in range(3, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.key, r.word) for r in pii.disclosing_words(docs).collect()} == {(0, "bo"), (0, "li"), (0, "4711"), (1, "ada"), (2, "ada")}
+    found = {r.doc_id: r for r in pii.sanitise(docs).filter("doc_id < 3").collect()}
+    assert found[0].clean_text == "[WORD] [WORD] of room [WORD] " + "sees the city " * 20 + "[EMAIL]"
+    assert [found[0].text[s.start : s.end] for s in found[0].spans] == ["bo.li@example.com", "Bo", "Li", "4711"]
+    assert found[1].clean_text == "[WORD] has the card [CARD]"
+
+
 def test_similar_documents_link_as_in_all_pairs(docs, empty):
     rows = {r.doc_id: r for r in jaccard.link_documents(docs, shingle=3, percent=90).collect()}
     sets = {}
