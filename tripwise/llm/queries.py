@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import decontamination, jaccard, licences, mixing, neighbours, passages, pii, quality, sharding, tokens
+from tripwise.llm import (
+    decontamination,
+    divergence,
+    jaccard,
+    licences,
+    lines,
+    mixing,
+    neighbours,
+    passages,
+    phrases,
+    pii,
+    quality,
+    sharding,
+    tokens,
+)
 from tripwise.llm.tables import read_folder_table
 from tripwise.session import new_run_dir
 
@@ -29,9 +43,9 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of each document by kind, and the words that would disclose it."""
     found = pii.sanitise(read_folder_table(spark, folder, "documents")).select("doc_id", "spans")
-    written = lambda spans: _joined(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    written = lambda spans: _joined(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     base = F.filter("spans", lambda s: s["kind"] != "term")
-    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, _sha256(written(base)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
@@ -71,7 +85,7 @@ def find_licences(spark: SparkSession, folder: str) -> DataFrame:
     phrases = F.array(*[F.lit(p.label) for p in licences.PHRASES])
     base = F.filter("matches", lambda m: F.array_contains(phrases, m["label"]))
     starts = F.transform(base, lambda m: m["start"])
-    labels = lambda matches: _joined(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))))
+    labels = lambda matches: _joined(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))))
     return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"), "score")
 
@@ -91,3 +105,19 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.9 of their three-word shingles."""
     linked = jaccard.link_documents(read_folder_table(spark, folder, "documents").select("doc_id", "text"), shingle=3, percent=90)
     return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def audit_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the ten terms that set each source apart most."""
+    return divergence.audit_sources(read_folder_table(spark, folder, "documents"), documents=10, best=10)
+
+
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without lines of 40 characters or more that five documents share."""
+    kept = lines.drop_repeated_lines(read_folder_table(spark, folder, "documents").select("doc_id", "text"), shortest=40, documents=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("kept_text")).alias("kept_sha256"))
+
+
+def mine_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that stand together most for how often their parts occur."""
+    return phrases.mine_phrases(read_folder_table(spark, folder, "documents"), least=10, best=2000, covered=50)
