@@ -26,9 +26,9 @@ from tripwise.llm.tables import column, saved
 from tripwise.llm.words import mix, pieces, read_words
 
 # Suffixes that one group holds in memory; about 100 bytes each while its tree is built.
-GROUP = 2_000_000
+GROUP = 1_000_000
 # Bytes of text that a task reads at once; the more, the more equal suffixes it merges.
-PIECE = 16 << 20
+PIECE = 6 << 20
 _BREAKS = np.array([b in b".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _WORD = ~_BREAKS & np.array([b not in b" \t" for b in range(256)])
 _BRANCHES = "lang string, group int, words binary, suffixes binary"
@@ -70,13 +70,13 @@ def branches(texts: pa.Array, frequent: np.ndarray, groups: int) -> Iterator[tup
     words = read_words(texts, _WORD, lower=True)
     if len(words.hash) < 2:
         return
-    breaks = np.append(0, np.cumsum(_BREAKS[words.data]))
-    joined = (words.text[1:] == words.text[:-1]) & (breaks[words.start[1:]] == breaks[words.end[:-1]])
+    breaks = np.searchsorted(np.flatnonzero(_BREAKS[words.data]), words.start)  # those before each word
+    joined = (words.text[1:] == words.text[:-1]) & (breaks[1:] == breaks[:-1])
     known, ids = np.unique(words.hash, return_inverse=True)
-    ids = ids + 1
+    ids = (ids + 1).astype(np.uint32)
     at = np.flatnonzero(joined)
     third = np.where(np.append(joined[1:], False)[at], np.append(ids[2:], 0)[at], 0)
-    suffixes = np.stack([ids[at], ids[at + 1], third]).astype(np.uint32)
+    suffixes = np.stack([ids[at], ids[at + 1], third])
     first, number = _numbered(*suffixes)
     suffixes = np.concatenate([suffixes[:, first], np.bincount(number)[None].astype(np.uint32)])
 
