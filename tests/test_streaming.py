@@ -255,3 +255,15 @@ def test_large_ids_stay_exact_and_searches_without_a_customer_are_answered(spark
         run_available(lv.stream_last_viewed(lv.view_events(v).unionByName(lv.search_events(s))), str(tmp_path / "cp"), str(tmp_path / "out"))
     got = {r.request_id: (r.seq, r.session_data, r.viewed_seq) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {f"{p}{i}": (big + 1 + i, *(("first", big) if i == 0 else (None, None))) for p in "rq" for i in range(3)}
+
+
+@pytest.mark.parametrize("table, start, result", [("response_log", services.run_hotel_cards, "cards"), ("topic_log", services.run_ingest, "outcomes")])
+def test_a_stop_just_before_the_commit_repeats_nothing(spark, tmp_path, table, start, result):
+    src, out, ckpt = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path / "out"), tmp_path / "ckpt"
+    start(stream_table(spark, src, table), out, str(ckpt))
+    before = sorted(map(repr, read_batches(spark, f"{out}/{result}").collect()))
+    last = max(int(name) for name in os.listdir(ckpt / "commits") if name.isdigit())
+    os.remove(ckpt / "commits" / str(last))
+    os.remove(ckpt / "commits" / f".{last}.crc")
+    start(stream_table(spark, src, table), out, str(ckpt))
+    assert before and before == sorted(map(repr, read_batches(spark, f"{out}/{result}").collect()))

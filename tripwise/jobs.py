@@ -26,8 +26,8 @@ from tripwise.session import new_run_dir
 from tripwise.sources import broker, positions
 from tripwise.sources.broker import Broker
 from tripwise.sources.tables import read_table, stream_table, table_path
+from tripwise.streaming import delivery, services
 from tripwise.streaming import last_viewed as lv
-from tripwise.streaming import services
 from tripwise.streaming.runner import read_batches, run_available
 
 
@@ -467,6 +467,15 @@ def stream_answers_with_catalog_refresh(spark: SparkSession, folder: str) -> Dat
     return _stream_responses(spark, folder, lambda: _hotels(spark, folder))
 
 
+def run_search_service(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole service over the log: searches answered, published and delivered to readers."""
+    run = _run_dir(spark, "search-service")
+    hotels = _hotels(spark, folder)
+    profiles, preferences = _dims(spark, folder)
+    return delivery.run_search_service(_stream(spark, folder, "topic_log"), lambda: hotels, profiles, preferences, stand_in_factory,
+                                       f"{run}/out", f"{run}/checkpoint", Broker(folder=f"{run}/search_responses"))
+
+
 def destination_demand_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Searches, business share, searchers and mean nights per location and day."""
     return rep.destination_demand_by_day(srch.distinct_searches(_searches(spark, folder)))

@@ -202,12 +202,16 @@ NUMERIC_PRICE = r'("Price"\s*+:\s*+)(-?+[0-9][0-9.eE+-]*+)'
 
 
 def classify_responses(messages: DataFrame) -> DataFrame:
-    """Parse each distinct response record; rejects carry ``reason``.
+    """Parse each distinct response record; rejects carry ``reason``."""
+    return parse_responses(messages.dropDuplicates(["partition", "offset"]))
+
+
+def parse_responses(records: DataFrame) -> DataFrame:
+    """Parse response records, copies included; rejects carry ``reason``.
 
     Prices keep their exact text: JSON strings as written (``None`` becomes null) and
     JSON numbers as their literal digits.
     """
-    records = messages.dropDuplicates(["partition", "offset"])
     text = utf8_text("value")
     with_text = records.withColumn("_text", text)
     keys = F.json_object_keys(F.col("_text"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -34,17 +38,60 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[st
     return sorted(names)
 
 
-def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within use the RocksDB state store, which keeps single entries on disk.
+
+    A query copies the session's settings when it starts, so the session gets its own back.
+    """
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     """Write one micro-batch to ``folder/batch=<id>`` unless that batch was already committed.
 
+    Returns whether it wrote.
+
     A micro-batch replayed after a restart finds its committed output and writes
     nothing, so the folder holds every batch exactly once. An attempt that stopped
     before committing left only hidden temporary files, which readers skip.
     """
     target = f"{folder}/batch={batch_id}"
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
+        return False
     df.write.mode("append").parquet(target)
+    return True
+
+
+def read_through(batch: DataFrame) -> None:
+    """Compute a micro-batch that needs no writing.
+
+    Spark stores the state of a micro-batch when the batch is computed, and fails a batch that
+    never was. Writers call this when a batch comes again whose results are all written.
+    """
+    batch.write.format("noop").mode("append").save()
+
+
+def write_tables_once(batch: DataFrame, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Write tables derived from one micro-batch, by folder; those already committed are left out."""
+    batch.persist()
+    try:
+        written = [write_batch_once(table, folder, batch_id) for folder, table in tables.items()]
+        if not any(written):
+            read_through(batch)
+    finally:
+        batch.unpersist()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder for a stream to watch before anything is written to it."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
 
 
 def start(query: DataFrame, checkpoint: str, sink: Callable | str, output_mode: str = "append",
@@ -66,7 +113,8 @@ def start(query: DataFrame, checkpoint: str, sink: Callable | str, output_mode:
         writer = writer.trigger(processingTime=processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with rocksdb_state(query.sparkSession):
+        return writer.start()
 
 
 def run_available(query: DataFrame, checkpoint: str, sink: Callable | str, output_mode: str = "append",
