@@ -1,3 +1,4 @@
+import json
 import os
 
 import duckdb
@@ -66,8 +67,6 @@ def test_accepted_plus_rejected_equals_distinct_input(case):
 
 
 def test_legacy_rows_become_equivalent_json(case):
-    import json
-
     folder, classified = case
     spark = classified.sparkSession
     rows = ing.ingest_legacy_messages(read_table(spark, folder, "topic_log")).collect()
@@ -134,8 +133,6 @@ def _as_json_value(v):
 
 
 def test_legacy_rewrite_round_trips_python_displays(spark):
-    import json
-
     from hypothesis import given, settings
 
     from tripwise.functions import wire
@@ -164,8 +161,47 @@ def test_legacy_rewrite_round_trips_python_displays(spark):
 
 def test_customer_ids_are_text_or_numbers_written_without_a_point(spark):
     # payloads made up for this test
-    ids = {"1": "view", '"1.0"': "view", "12345678901234567890": "view", "1.0": "reject", "1e0": "reject", "2.5": "reject"}
+    ids = {"1": "view", '"1.0"': "view", "12345678901234567890": "view", "9" * 43: "view", "-" + "9" * 38: "view", "1.0": "reject", "1e0": "reject", "2.5": "reject"}
     rows = [("user_activity", 0, i, None, f'{{"customer_id": {v}, "hotel_viewed": "h"}}'.encode()) for i, v in enumerate(ids)]
     log = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
     got = {r.offset: r.kind for r in ing.classify_records(log).select("offset", "kind").collect()}
     assert got == dict(enumerate(ids.values()))
+
+
+def test_unusual_but_valid_payloads_are_read_as_python_reads_them(spark):
+    # payloads made up for this test
+    view, search = "user_activity", "search_requests"
+    cases = [
+        (view, '{"customer_id": 1, "customer_id": "2", "hotel_viewed": "a", "hotel_viewed": "b"}'),
+        (view, '{"customer_id": 1, "hotel_viewed": "a", "hotel_viewed": null}'),
+        (view, '{"customer_id": 1, "hotel_viewed": "a", "extra": {"x": 1, "x": 2}}'),
+        (view, '{"customer_id": 1, "customer_id": 1}'),
+        (view, '{"customer_id": 1, "customer_id": 1, "hotel_viewed": "a"}} x'),
+        (view, '{"customer_id": 1, "customer_id": 1, "hotel_viewed": "a"}, {}'),
+        (view, '{"customer_id": ' + "7" * 43 + ', "hotel_viewed": "a"}'),
+        (view, repr({"customer_id": 10**45, "hotel_viewed": "a"})),
+        (view, repr({"customer_id": 1, "hotel_viewed": "\U000e0001 \\U0001f600 \U0010ffff 😀 \x85"})),
+        (view, "{'customer_id': 1, 'customer_id': '3', 'hotel_viewed': '\\U0001f600 \\U00000041 \\\\U0001f600'}"),
+        (view, "{'customer_id': 1, 'hotel_viewed': '\\Uffffffff'}"),
+        (view, "{'customer_id': 1, 'hotel_viewed': 'a'} }"),
+        (search, '{"customer_id": "1", "location": "a", "location": "b", "guests": 1, "guests": 2.5}'),
+        (search, '{"customer_id": "1", "location": "\\"customer_id\\": ' + "7" * 43 + '", "guests": 1}'),
+    ]
+    rows = [(topic, 0, i, None, text.encode()) for i, (topic, text) in enumerate(cases)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    got = {r.offset: r for r in ing.classify_records(log).drop("_v").collect()}
+    payloads = {r.offset: r for r in ing.ingest_legacy_messages(log).collect()}
+    for i, (topic, text) in enumerate(cases):
+        kind, reason, typed = B.classify(topic, text.encode())
+        assert (got[i].kind, got[i].reason) == (kind, reason), text
+        assert {k: got[i][k] for k in typed} == typed
+        obj, legacy = B.legacy_payload(text.encode())
+        assert payloads[i].legacy == legacy
+        assert (payloads[i].payload and json.loads(payloads[i].payload)) == obj
+
+
+def test_responses_may_repeat_a_key(spark):
+    value = b'{"hotels": null, "hotels": [{"Hotel": "Inn", "Price": 89.50}], "itinerary": "a", "itinerary": "b"}'  # made up for this test
+    log = spark.createDataFrame([("search_responses", 0, 1, None, value)], "topic string, partition int, offset long, timestamp timestamp, value binary")
+    row = ing.ingest_responses(log).first()
+    assert ([(h.Hotel, h.Price) for h in row.hotels], row.itinerary) == ([("Inn", "89.50")], "b")

@@ -10,6 +10,8 @@ ever evaluated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,21 @@ LEGACY_TOKEN = (
 _UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
 
 
+# A Python escape of eight digits, an escaped character, or text without either.
+_LONG_ESCAPE = r"(?s)\\U(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4}|\\.|[^\\]++"
+
+
+def _characters(body: Column) -> Column:
+    """Eight-digit escapes, which JSON lacks, as the characters they stand for."""
+    pieces = F.regexp_extract_all(body, F.lit(_LONG_ESCAPE), F.lit(0))
+    short = lambda p: F.concat(F.lit("\\u"), F.right(p, F.lit(4)))
+    long = lambda p: F.decode(F.unhex(F.right(p, F.lit(8))), "UTF-32")
+    written = F.transform(pieces, lambda p: F.when(~p.startswith("\\U") | (F.length(p) < 10), p).when(p.startswith("\\U0000"), short(p)).otherwise(long(p)))
+    return F.when(body.contains("\\U"), F.array_join(written, "")).otherwise(body)
+
+
 def _json_string_body(body: Column, quote: str) -> Column:
+    body = _characters(body)
     if quote == "'":
         body = F.regexp_replace(body, _UNESCAPED + '"', r'$1\\"')
     body = F.regexp_replace(body, _UNESCAPED + r"\\'", "$1'")
@@ -88,32 +104,77 @@ def single_value(text: Column) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+# The fields that payloads are read for.
+FIELDS = ["customer_id", "hotel_viewed", "location", "check_in_date", "check_out_date", "guests",
+          "likes_itinerary", "dislikes_itinerary", "feedback_likes", "feedback_dislikes"]
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LONG_ID = r'(?<!\\)("customer_id"\s*+:\s*+)(-?+[1-9][0-9]{37,}+)(?=\s*+[,}])'
+
+
+def _within(before: str, text: Column, after: str, schema: str) -> Column:
+    """Field ``v`` of ``text`` set into an object; null unless all of it could be read."""
+    read = F.from_json(F.concat(F.lit(before), text, F.lit(after)), f"v {schema}, _corrupt_record string", _STRICT)
+    return F.when(read["_corrupt_record"].isNull(), read["v"])
+
+
+def _alone(text: Column) -> Column:
+    """``text`` is one JSON value, whatever keys it repeats."""
+    return (F.size(_within('{"v":[', text, "]}", "array<string>")) == 1) & (F.size(_within('{"v":{"v":', text, "}}", "map<string,string>")) == 1)
+
+
+def _last_of_repeated(text: Column) -> Column:
+    """The known fields of an object as a variant; of a repeated key the last value counts.
+
+    The variant parser takes no repeated keys, so this reads what it refuses.
+    """
+    fields = _within('{"v":', text, "}", f"struct<{','.join(f'{name}:variant' for name in FIELDS)}>")
+    present = F.filter(F.array(*[F.struct(F.lit(name).alias("key"), fields[name].alias("value")) for name in FIELDS]), lambda e: e["value"].isNotNull())
+    return F.when(_alone(text) & fields.isNotNull(), F.to_variant_object(F.map_from_entries(present)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _exact_ids(text: Column) -> Column:
+    """Customer ids of more than 37 digits as text, since a variant would round them."""
+    return F.regexp_replace(text, _LONG_ID, r'$1"$2"')
+
+
+def object_value(text: Column) -> Column:
+    """The JSON object that ``text`` holds, as a variant; null for anything else."""
+    return _once(_exact_ids(text), lambda t: F.when(_braced(t), F.coalesce(single_value(t), _last_of_repeated(t))))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else."""
-    return (_braced(text) & single_value(text).isNotNull()).eqNullSafe(True)
+    return (_braced(text) & (single_value(text).isNotNull() | _alone(text))).eqNullSafe(True)
 
 
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` is one JSON value (object, array or scalar) with nothing after it."""
-    return single_value(text).isNotNull()
+    return (single_value(text).isNotNull() | _alone(text)).eqNullSafe(True)
 
 
 def legacy_as_json(text: Column) -> Column:
     """JSON text for a Python dict display, or null when ``text`` is not one."""
     converted = _legacy_tokens_as_json(text)
-    return F.when(_braced(text) & F.try_parse_json(converted).isNotNull(), converted)
+    return F.when(is_json_object(converted), converted)
 
 
 def parse_payload(text: Column) -> Column:
     """The payload as a variant: a JSON object as is, legacy text rewritten, else null.
 
-    The cheap brace test runs first; the legacy rewrite only runs for brace-delimited
-    text that is not valid JSON, so current payloads are parsed once and never
-    tokenized. (The rewrite keeps the outer braces and white space of the text.)
+    The legacy rewrite only runs for text between braces that is not valid JSON, so current
+    payloads are never split into tokens. Repeated keys are looked for last.
     """
-    direct = single_value(text)
-    rewritten = F.try_parse_json(_legacy_tokens_as_json(text))
-    return F.when(~_braced(text).eqNullSafe(True), F.lit(None)).when(direct.isNotNull(), direct).otherwise(rewritten)
+
+    def other(t: Column) -> Column:
+        legacy = _exact_ids(_legacy_tokens_as_json(t))
+        return _once(legacy, lambda rewritten: F.coalesce(single_value(rewritten), _last_of_repeated(t), _last_of_repeated(rewritten)))
+
+    return _once(_exact_ids(text), lambda t: F.when(_braced(t), F.coalesce(single_value(t), other(t))))
 
 
 def payload_json(text: Column) -> Column:

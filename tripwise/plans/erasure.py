@@ -18,7 +18,7 @@ def _belongs(table: str, df: DataFrame, searches: DataFrame, ids: list[str]) ->
     never = F.lit(False)
     if table in LOGS:
         text = utf8_text("value")
-        payload = wire.parse_payload(text) if table == "topic_log" else F.when(wire.is_json_object(text), wire.single_value(text))
+        payload = wire.parse_payload(text) if table == "topic_log" else wire.object_value(text)
         df = df.withColumn("_payload", payload)
         v = F.col("_payload")
         named = wire.is_integer_or_text(v, "customer_id") & wire.text_of(v, "customer_id").isin(ids)
