@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.plans.consuming import consume_search_responses
+from tripwise.schemas import MESSAGES
 from tripwise.sources import positions
+from tripwise.sources.broker import Broker, read_topics
 from tripwise.sources.tables import read_table
-from tripwise.streaming.runner import read_batches
+from tripwise.streaming.runner import make_folder, read_batches
 
 
 def test_runs_never_deliver_a_record_twice(spark, tmp_path, sf01):
@@ -34,18 +36,41 @@ def test_consumer_parses_and_quarantines(spark, tmp_path, sf01):
     assert consume_search_responses(log, root).count() == 0
 
 
-def test_kafka_reads_start_after_the_committed_offsets(spark):
-    import json
+def _write(spark, folder, records):
+    rows = [("search_responses", p, o, None, None, b"{}") for p, o in records]
+    spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(folder)
 
-    position = spark.createDataFrame([(0, 41), (3, 7)], "partition int, committed bigint")
-    got = json.loads(positions.kafka_starting_offsets(position, "search_responses"))
-    assert got == {"search_responses": {"0": 42, "3": 8}}
-    assert positions.kafka_starting_offsets(None, "search_responses") == "earliest"
 
+def _found(df):
+    return sorted((r.partition, r.offset) for r in df.collect())
+
+
+def test_a_stream_is_read_from_where_the_last_run_ended(spark, tmp_path):
+    folder, root = str(tmp_path / "log"), str(tmp_path / "reader")
+    stream = lambda: read_topics(spark, Broker(folder=folder), ["search_responses"], stream=True)
+    _write(spark, folder, [(0, 1), (0, 2), (1, 7)])
+    assert _found(positions.deliver(stream(), root)) == []
+    _write(spark, folder, [(0, 2), (0, 3), (1, 8), (1, 8), (2, 5)])  # copies, and a partition that starts at its end
+    records, run = positions.fetch(stream(), root)
+    assert _found(records) == [(0, 3), (1, 8)]
+    _write(spark, folder, [(0, 4), (2, 6)])  # arrives before the commit and belongs to the next run
+    assert _found(positions.fetch(stream(), root)[0]) == [(0, 3), (1, 8)]
+    positions.commit(spark, root, run)
+    assert _found(positions.deliver(stream(), root)) == [(0, 4), (2, 6)]
+    assert _found(positions.deliver(stream(), root)) == []
 
-def test_an_empty_log_delivers_nothing_and_commits_no_position(spark, tmp_path):
-    from tripwise.schemas import MESSAGES
 
+def test_new_partitions_are_read_whole_when_the_stream_starts_at_the_end_itself(spark, tmp_path):
+    folder, root = str(tmp_path / "log"), str(tmp_path / "reader")
+    make_folder(spark, folder)
+    stream = lambda: read_topics(spark, Broker(folder=folder), ["search_responses"], stream=True)
+    assert _found(positions.deliver(stream(), root, new_partitions=True)) == []
+    for records in ([(0, 1), (0, 2)], [(0, 2), (0, 3), (1, 0), (1, 1)]):
+        _write(spark, folder, records)
+        assert _found(positions.deliver(stream(), root, new_partitions=True)) == [r for r in records if r != (0, 2) or len(records) == 2]
+
+
+def test_an_empty_log_delivers_nothing_and_commits_no_position(spark, tmp_path):
     empty = spark.createDataFrame([], MESSAGES)
     root = str(tmp_path / "pos")
     assert positions.deliver(empty, root).count() == 0

@@ -377,14 +377,14 @@ def backfill_last_viewed_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def read_new_responses(spark: SparkSession, folder: str) -> DataFrame:
     """First run of a new consumer: starts at the end of every partition and commits it."""
     root = _run_dir(spark, "responses-position")
-    log = positions.read_log(spark, Broker(folder=folder, glob="response_log.parquet"), TOPIC_RESPONSES, root)
+    log = broker.read_topics(spark, Broker(folder=folder, glob="response_log.parquet"), [TOPIC_RESPONSES], stream=True)
     return positions.deliver(log, root)
 
 
 def consume_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     """First run of a new response reader: commits the end of the log and returns nothing new."""
     run = _run_dir(spark, "consume")
-    return consuming.consume_search_responses(read_table(spark, folder, "response_log"), run)
+    return consuming.consume_search_responses(_stream(spark, folder, "response_log"), run)
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Consumer positions for batch reads of a topic log: deliver each record once.
+"""Consumer positions: deliver each record of a topic log once, over many runs.
+
+How far the log was read is the checkpoint of a stream, so a run reads only what arrived since
+the last one, new partitions included, and reads it once. Arrived records are stored before
+anything looks at them.
 
 A position maps each partition to its last consumed offset. Every run first stores the
 records it delivers with the position they lead to. The caller commits the run once it has
@@ -7,17 +11,17 @@ handled them; until then, each new attempt delivers the same records again.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.schemas import MESSAGES
-from tripwise.sources.broker import Broker, read_topics
-from tripwise.streaming.runner import committed_children, path_exists, write_batch_once
-
-# Topics have few partitions; a position larger than this is not a position.
-MAX_PARTITIONS = 100_000
+from tripwise.streaming.runner import (
+    committed_children,
+    path_exists,
+    read_through,
+    run_available,
+    write_batch_once,
+)
 
 
 def committed_position(spark: SparkSession, root: str) -> DataFrame | None:
@@ -33,34 +37,61 @@ def _runs(spark: SparkSession, root: str) -> int:
     return len(committed_children(spark, f"{root}/committed", "batch="))
 
 
-def new_records(log: DataFrame, position: DataFrame | None) -> DataFrame:
+def new_records(log: DataFrame, position: DataFrame | None, new_partitions: bool = False) -> DataFrame:
     """Distinct records after the committed offset of their partition.
 
-    Partitions without a committed offset, and every partition when there is no
-    position, start at their end and deliver nothing.
+    Partitions without a committed offset, and every partition when there is no position,
+    start at their end and deliver nothing; with ``new_partitions`` they deliver all they have.
     """
     records = log.dropDuplicates(["partition", "offset"])
     if position is None:
-        return records.where(F.lit(False))
-    return records.join(position, "partition").where(F.col("offset") > F.col("committed")).drop("committed")
+        return records if new_partitions else records.where(F.lit(False))
+    known = records.join(position, "partition", "left" if new_partitions else "inner")
+    return known.where(F.coalesce(F.col("offset") > F.col("committed"), F.lit(True))).drop("committed")
+
+
+def _arrived(messages: DataFrame, root: str, run: int, starting: bool) -> DataFrame:
+    """What the stream brought since the last committed run, stored below ``root``.
+
+    A reader that is ``starting`` passes over the log's records and needs only the last of each partition.
+    """
+    spark, folder = messages.sparkSession, f"{root}/arrived/run={run}"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.select(*MESSAGES.fieldNames())
+        if starting:
+            kept = kept.groupBy("partition").agg(F.max("offset").alias("offset"))
+        if not write_batch_once(kept, folder, batch_id):
+            read_through(batch)
 
+    run_available(messages, f"{root}/checkpoint", store)
+    stored = [f"{folder}/{name}" for name in committed_children(spark, folder, "batch=")]
+    return spark.read.schema(MESSAGES).parquet(*stored) if stored else spark.createDataFrame([], MESSAGES)
 
-def fetch(log: DataFrame, root: str) -> tuple[DataFrame, int]:
+
+def fetch(log: DataFrame, root: str, new_partitions: bool = False) -> tuple[DataFrame, int]:
     """The records not yet consumed, and the number of this run for ``commit``.
 
-    They are stored together with the position that they lead to. A run that stopped
+    ``log`` is a streaming read of the topic, or a table of the whole log. The first run starts
+    at its end and delivers nothing. A stream of a broker that itself begins at the latest
+    offsets needs ``new_partitions``: then all that it brings is new, also from partitions
+    added later.
+
+    Records are stored together with the position that they lead to. A run that stopped
     before its commit is repeated under the same number with the same records.
     """
     spark = log.sparkSession
     run = _runs(spark, root)
     folder = f"{root}/fetched/batch={run}"
     if not path_exists(spark, f"{folder}/_SUCCESS"):
+        if log.isStreaming:
+            log = _arrived(log, root, run, starting=run == 0 and not new_partitions)
         previous = committed_position(spark, root)
         ends = log.select("partition", "offset")
         if previous is not None:
             ends = ends.unionByName(previous.withColumnRenamed("committed", "offset"))
         ends = ends.groupBy("partition").agg(F.max("offset").alias("offset"))
-        records = new_records(log, previous).select(F.lit("record").alias("_part"), *MESSAGES.fieldNames())
+        records = new_records(log, previous, new_partitions).select(F.lit("record").alias("_part"), *MESSAGES.fieldNames())
         position = ends.select(
             F.lit("position").alias("_part"),
             *[
@@ -79,32 +110,8 @@ def commit(spark: SparkSession, root: str, run: int) -> None:
     write_batch_once(spark.range(1), f"{root}/committed", run)
 
 
-def deliver(log: DataFrame, root: str) -> DataFrame:
+def deliver(log: DataFrame, root: str, new_partitions: bool = False) -> DataFrame:
     """Fetch the records not yet consumed and commit them at once; returns the records."""
-    records, run = fetch(log, root)
+    records, run = fetch(log, root, new_partitions)
     commit(log.sparkSession, root, run)
     return records
-
-
-def kafka_starting_offsets(position: DataFrame | None, topic: str) -> str:
-    """``startingOffsets`` JSON for a batch Kafka read that begins after the committed offsets.
-
-    The position has one row per partition, so collecting it is bounded by the topic's
-    partition count. Without a position the read starts at the earliest offsets, to
-    learn where each partition ends.
-    """
-    if position is None:
-        return "earliest"
-    rows = position.limit(MAX_PARTITIONS + 1).collect()
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError("a position has one row per partition; this one is too large")
-    return json.dumps({topic: {str(r["partition"]): int(r["committed"]) + 1 for r in rows}})
-
-
-def read_log(spark: SparkSession, broker: Broker, topic: str, root: str) -> DataFrame:
-    """The records a ``fetch`` needs: from Kafka only those after the committed
-    offsets, from a file log all records (the position filters them)."""
-    if broker.is_kafka:
-        offsets = kafka_starting_offsets(committed_position(spark, root), topic)
-        return read_topics(spark, broker, [topic], starting_offsets=offsets)
-    return read_topics(spark, broker, [topic])
