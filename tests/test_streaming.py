@@ -4,15 +4,18 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tripwise import jobs
 from tripwise.operators import clickstream
 from tripwise.operators import ingest as ing
 from tripwise.plans import maintenance
+from tripwise.sources.broker import Broker, read_topics
 from tripwise.sources.tables import read_table, stream_table
 from tripwise.streaming import last_viewed as lv
 from tripwise.streaming import services
+from tripwise.streaming.records import first_deliveries
 from tripwise.streaming.runner import read_batches, run_available
 
 
@@ -267,3 +270,22 @@ def test_a_stop_just_before_the_commit_repeats_nothing(spark, tmp_path, table, s
     os.remove(ckpt / "commits" / f".{last}.crc")
     start(stream_table(spark, src, table), out, str(ckpt))
     assert before and before == sorted(map(repr, read_batches(spark, f"{out}/{result}").collect()))
+
+
+def test_copies_are_dropped_across_restarts_and_seen_offsets_stay_few(spark, tmp_path):
+    log, ckpt, out = str(tmp_path / "log"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    at = "timestamp'2024-06-01 00:00:00.000001'"
+
+    def arrive(*ranges):
+        for first, last in ranges:
+            spark.range(first, last, 1, 1).selectExpr("'t' topic", "cast(id % 2 as int) partition", "id div 2 offset", f"if(id = 3, null, {at}) timestamp",
+                                                      "cast(null as binary) key", "cast(string(id) as binary) value").write.mode("append").parquet(log)
+        run_available(first_deliveries(read_topics(spark, Broker(folder=log), ["t"], stream=True)), ckpt, out)
+
+    arrive((0, 40_000), (100, 200))
+    arrive((39_000, 41_000), (0, 10))
+    got = spark.read.parquet(out)
+    assert got.count() == 41_000 == got.select("partition", "offset").distinct().count()
+    assert got.where(F.col("timestamp").isNull()).count() == 1 and got.where(f"timestamp = {at}").count() == 40_999
+    state = spark.read.format("statestore").option("stateVarName", "ranges").load(ckpt)
+    assert state.count() == 6 and state.where("size(value.starts) > 1").count() == 0

@@ -76,12 +76,16 @@ def _any(conds: list[Column]) -> Column:
 
 
 def classify_records(messages: DataFrame) -> DataFrame:
-    """Decode and classify each distinct record, keeping every typed field.
+    """Decode and classify each distinct record (see ``classify``)."""
+    return classify(distinct_records(messages))
+
+
+def classify(records: DataFrame) -> DataFrame:
+    """Decode and classify records, keeping every typed field.
 
     Columns: the broker columns, ``kind``, ``reason``, ``_v`` (the parsed payload as a
     variant) and the typed fields of all three kinds. Callers project what they need.
     """
-    records = distinct_records(messages)
     parsed = records.withColumn("_v", wire.parse_payload(utf8_text("value")))
     v = F.col("_v")
     has = {k: wire.has_key(v, k) for k in ["customer_id", "hotel_viewed", "location", "guests", *FEEDBACK_KEYS]}
