@@ -15,6 +15,7 @@ from tripwise.operators import behaviour, cards
 from tripwise.operators import catalog as cat
 from tripwise.operators import clickstream as clicks
 from tripwise.operators import customers as cust
+from tripwise.operators import history as past
 from tripwise.operators import ingest as ing
 from tripwise.operators import itinerary as itin
 from tripwise.operators import reports as rep
@@ -476,6 +477,12 @@ def run_search_service(spark: SparkSession, folder: str) -> DataFrame:
                                        f"{run}/out", f"{run}/checkpoint", Broker(folder=f"{run}/search_responses"))
 
 
+def replay_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search with the hotels, prices, profile and preferences in force at its own time."""
+    names = ("searches", "hotel_views", "hotel_changes", "profile_changes", "preference_changes")
+    return past.replay_searches(*[read_table(spark, folder, name) for name in names], _run_dir(spark, "replay"))
+
+
 def destination_demand_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Searches, business share, searchers and mean nights per location and day."""
     return rep.destination_demand_by_day(srch.distinct_searches(_searches(spark, folder)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.columns import utc_day
 from tripwise.operators.clickstream import DEFAULT_BUCKET, attach_last_viewed, bucket_of, history_from_chunks
+from tripwise.operators.history import LISTING_FIELDS, last_at_each_moment, validity_periods
 from tripwise.streaming.runner import committed_children, read_batches, write_batch_once
 
 LAST_VIEWED_COLUMNS = ["customer_id", "hotel_viewed", "viewed_at", "seq"]
@@ -62,6 +63,19 @@ def upsert_last_viewed(spark: SparkSession, root: str, views: DataFrame) -> Data
     return commit_snapshot(spark, root, merge_last_viewed(current_snapshot(spark, root), views))
 
 
+def upsert_catalog_history(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Merge an increment of catalog changes into the table at ``root``; returns the catalog's history.
+
+    The table keeps the last change of each listing at each moment, also those that change
+    nothing: a late change before one of them gives it a meaning. The result is the same for
+    any split and order of increments.
+    """
+    new = last_at_each_moment(changes, "listing_id", LISTING_FIELDS)
+    stored = current_snapshot(spark, root)
+    merged = new if stored is None else last_at_each_moment(stored.unionByName(new), "listing_id", LISTING_FIELDS)
+    return validity_periods(commit_snapshot(spark, root, merged), "listing_id", LISTING_FIELDS)
+
+
 def history_chunks(views: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Views as sorted ``(customer_id, _b, _views)`` chunks, one per customer and time bucket."""
     return (
