@@ -1,7 +1,7 @@
 """Hotel catalog: scan, offers, lookup by location and attachment to searches.
 
-The catalog depends on the set of destinations, not on traffic, so its per-location
-offer lists are small enough to broadcast; the size is checked before doing so.
+The catalog depends on the set of destinations, not on traffic. Spark broadcasts its
+per-location offer lists when their size allows.
 """
 
 from __future__ import annotations
