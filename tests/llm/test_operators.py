@@ -203,6 +203,22 @@ def test_nearest_equals_brute_force_among_usable_vectors(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_each_length_and_magnitude_of_vectors_finds_its_nearest(spark):
+    rng = np.random.default_rng(8)
+    vectors = [[1.0, 2.0, 3.0]] + [(rng.normal(size=n) * 10.0**power).tolist() for n in (3, 8) for power in (-200, 0, 200) for _ in range(20)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, k=3).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    unit = [np.array(v) / np.abs(v).max() for v in vectors]
+    unit = [v / np.linalg.norm(v) for v in unit]
+    for q in range(0, len(vectors), 20):
+        score = {i: float(v @ unit[q]) for i, v in enumerate(unit) if i != q and len(v) == len(unit[q])}
+        best = sorted(score, key=lambda i: (-score[i], i))[:3]
+        assert [i for i, _ in found[q]] == best
+        assert [s for _, s in found[q]] == pytest.approx([score[i] for i in best])
+
+
 def test_contamination_equals_a_window_search(spark, docs, empty):
     texts = _texts()
     items = spark.createDataFrame([(1, texts[34]), (2, texts[3]), (3, "TWO words"), (4, ""), (5, None)], "item_id long, text string")
