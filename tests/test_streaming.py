@@ -10,7 +10,7 @@ from tests.oracle import assert_same
 from tripwise import jobs
 from tripwise.operators import clickstream
 from tripwise.operators import ingest as ing
-from tripwise.plans import maintenance
+from tripwise.plans import click_table
 from tripwise.sources.broker import Broker, read_topics
 from tripwise.sources.tables import read_table, stream_table
 from tripwise.streaming import last_viewed as lv
@@ -105,7 +105,7 @@ def test_streaming_click_history_equals_batch(spark, tmp_path):
     root, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
     services.run_click_history(stream_table(spark, land, "hotel_views", 2), root, ckpt)
     services.run_click_history(stream_table(spark, land, "hotel_views", 2), root, ckpt)
-    assert_same(maintenance.click_history_from_chunk_log(spark, root), src, clickstream.CLICK_HISTORY_SQL)
+    assert_same(click_table.read_click_history(spark, root), src, clickstream.CLICK_HISTORY_SQL)
 
 
 def test_streaming_cards_and_dedupe_equal_batch(spark, tmp_path):

@@ -20,7 +20,7 @@ from tripwise.operators import ingest as ing
 from tripwise.operators import itinerary as itin
 from tripwise.operators import reports as rep
 from tripwise.operators import searches as srch
-from tripwise.plans import answers, consuming, erasure, maintenance, personalize
+from tripwise.plans import answers, click_table, consuming, erasure, maintenance, personalize
 from tripwise.plans import ingest as ing_plan
 from tripwise.schemas import TOPIC_ACTIVITY, TOPIC_RESPONSES
 from tripwise.session import new_run_dir
@@ -416,7 +416,7 @@ def stream_click_history(spark: SparkSession, folder: str) -> DataFrame:
     """Click history kept current as views stream in."""
     run = _run_dir(spark, "stream-history")
     services.run_click_history(_stream(spark, folder, "hotel_views"), f"{run}/history", f"{run}/checkpoint")
-    return maintenance.click_history_from_chunk_log(spark, f"{run}/history")
+    return click_table.read_click_history(spark, f"{run}/history")
 
 
 def stream_ingest_event_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Maintained tables: last-viewed and click-history upserts, and the daily backfill.
+"""Maintained tables: last views, the catalog's history, and the daily backfill.
 
 Tables are kept as full snapshots ``<root>/v=<n>`` written with Spark's file commit;
 readers take the highest committed snapshot, so a merge that stops half way leaves
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import utc_day
-from tripwise.operators.clickstream import DEFAULT_BUCKET, attach_last_viewed, bucket_of, history_from_chunks
+from tripwise.operators.clickstream import DEFAULT_BUCKET, attach_last_viewed
 from tripwise.operators.history import LISTING_FIELDS, last_at_each_moment, validity_periods
-from tripwise.streaming.runner import committed_children, read_batches, write_batch_once
+from tripwise.streaming.runner import committed_children
 
 LAST_VIEWED_COLUMNS = ["customer_id", "hotel_viewed", "viewed_at", "seq"]
 
@@ -76,60 +76,6 @@ def upsert_catalog_history(spark: SparkSession, root: str, changes: DataFrame) -
     return validity_periods(commit_snapshot(spark, root, merged), "listing_id", LISTING_FIELDS)
 
 
-def history_chunks(views: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Views as sorted ``(customer_id, _b, _views)`` chunks, one per customer and time bucket."""
-    return (
-        views.where(F.col("customer_id").isNotNull())
-        .withColumn("_b", bucket_of("ts", bucket))
-        .groupBy("customer_id", "_b")
-        .agg(F.collect_list(F.struct("ts", "seq", "hotel_viewed")).alias("_views"))
-    )
-
-
-def merge_history_chunks(target: DataFrame | None, views: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Add views to the stored chunks; a view already present (same seq) is not added again."""
-    new = history_chunks(views, bucket)
-    return merge_chunk_rows(new if target is None else target.unionByName(new))
-
-
-def upsert_click_history(spark: SparkSession, root: str, views: DataFrame) -> DataFrame:
-    """Merge an increment of views into the click-history table at ``root``.
-
-    The table stores each customer's views as time-bucketed chunks with their
-    ``(ts, seq)``, so late views are placed by time; the returned history table has one
-    row per customer with the hotels in event order.
-    """
-    chunks = commit_snapshot(spark, root, merge_history_chunks(current_snapshot(spark, root), views))
-    return history_from_chunks(chunks)
-
-
-def merge_chunk_rows(chunks: DataFrame) -> DataFrame:
-    """Merge chunk rows of the same ``(customer_id, _b)``: union, drop repeated views, sort."""
-    views = chunks.select("customer_id", "_b", F.explode("_views").alias("_view"))
-    merged = views.groupBy("customer_id", "_b").agg(F.collect_set("_view").alias("_views"))
-    return merged.select("customer_id", "_b", F.array_sort("_views").alias("_views"))
-
-
-def append_history_chunks(views: DataFrame, folder: str, batch_id: int, bucket: str = DEFAULT_BUCKET) -> None:
-    """Append one micro-batch of views to a chunk log as sorted per-customer-hour chunks.
-
-    The write costs the size of the batch, not of the history; a replayed batch id
-    finds its committed chunks and writes nothing.
-    """
-    write_batch_once(merge_chunk_rows(history_chunks(views, bucket)), folder, batch_id)
-
-
-def click_history_from_chunk_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The click-history table of a chunk log: chunks of one customer and hour are merged
-    (repeated views once), then concatenated per customer in time order."""
-    return history_from_chunks(merge_chunk_rows(read_batches(spark, folder)))
-
-
-def click_history_table(spark: SparkSession, root: str) -> DataFrame | None:
-    chunks = current_snapshot(spark, root)
-    return None if chunks is None else history_from_chunks(chunks)
-
-
 def _prepare_days(searches: DataFrame, views: DataFrame, path: str, bucket: str) -> DataFrame:
     """Within-day answers and each customer's last view per day, for all days in one pass.
 
@@ -180,11 +126,12 @@ def backfill_last_viewed_by_day(
     view carried over from earlier days; then the carried state takes the day's last
     view per customer. The within-day work for all days runs first, in parallel; the
     daily loop then only joins the carried state and commits, per day, one atomic
-    write holding that day's answers and the state after it. A rerun skips committed
-    days and answers the others, those that are new since then included. The list of days is bounded by the
+    write holding that day's answers and the state after it. The last day may go on, so it is
+    answered but stays open: the next run answers it anew, with the searches and views that
+    came since. A rerun skips committed days. The list of days is bounded by the
     time span, not by the data volume. ``max_days`` bounds how many unfinished days
     one call processes (for scheduled catch-up runs); the answers returned are those of
-    the committed days.
+    the days processed so far.
     """
     spark = searches.sparkSession
     processed = 0
@@ -192,12 +139,14 @@ def backfill_last_viewed_by_day(
     new = ~F.coalesce(utc_day("ts").isin(done), F.lit(False)) if done else F.lit(True)
     prepared = _prepare_days(searches.where(new), views.where(new), f"{work_dir}/prepared-{uuid.uuid4().hex[:12]}", bucket)
     days = sorted({*done, *(r[0] for r in prepared.select("_day").distinct().collect() if r[0] is not None)})
-    state = None
+    state, open_day = None, f"{work_dir}/open-{uuid.uuid4().hex[:12]}"
+    answered_days = []
     for d in days:
         name = f"day={d.isoformat()}"
-        folder = f"{work_dir}/{name}"
-        if committed_children(spark, work_dir, name):
-            state = _read_day_state(spark, folder)
+        folder = open_day if d == days[-1] else f"{work_dir}/{name}"
+        if d in done:
+            answered_days.append(f"{work_dir}/{name}")
+            state = _read_day_state(spark, answered_days[-1])
             continue
         if max_days is not None and processed >= max_days:
             break
@@ -227,6 +176,7 @@ def backfill_last_viewed_by_day(
             )
         )
         rows.write.mode("append").parquet(folder)
+        answered_days.append(folder)
         state = _read_day_state(spark, folder)
-    answers = spark.read.option("basePath", work_dir).parquet(f"{work_dir}/day=*")
+    answers = spark.read.schema(_DAY_SCHEMA).parquet(*answered_days) if answered_days else spark.createDataFrame([], _DAY_SCHEMA)
     return answers.where(F.col("_part") == "answer").select("request_id", "customer_id", "session_data", "viewed_seq")
