@@ -235,10 +235,22 @@ def test_contamination_equals_a_window_search(spark, docs, empty):
                     hit |= set(range(i, i + n))
                     names |= windows[tuple(w[i : i + n])]
         assert (r.n_words, r.n_hit, r["items"]) == (len(w), len(hit), sorted(names))
+        spaced = [f" {' '.join(_plain(i.text))} " for i in items.collect()]
+        longest = max([len(k) for k in windows for i in range(len(w) - len(k) + 1) if tuple(w[i : i + len(k)]) == k], default=0)
+        while longest >= 13 and any(f" {' '.join(w[i : i + longest + 1])} " in s for s in spaced for i in range(len(w) - longest)):
+            longest += 1
+        assert r.longest_match == longest
     assert decontamination.find_contamination(empty, items).count() == 0
     assert decontamination.find_contamination(docs, items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_a_word_repeated_without_end_is_no_burden(spark):
+    docs = spark.createDataFrame([(1, "la " * 1_000_000), (2, "so la la " + "la " * 20 + "so")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "la " * 1000), ("b", "oh " + "la " * 500)], "item_id string, text string")
+    rows = {r.doc_id: r for r in decontamination.find_contamination(docs, items).collect()}
+    assert [(r.n_words, r.n_hit, r["items"], r.longest_match) for r in (rows[1], rows[2])] == [(1_000_000, 1_000_000, ["a", "b"], 1000), (24, 22, ["a", "b"], 22)]
+
+
 def test_repeated_passages_equal_a_window_search(docs, empty):
     first, rows = {}, {r.doc_id: _words(r.text) for r in docs.collect()}
     for k in sorted(rows):

@@ -3,7 +3,8 @@
 A task turns its documents into suffix arrays: the places of the text in the order of the
 words that follow, known there to a depth of 1, 2, 4 and 8 words by doubling. Only places
 whose words occur in the benchmark are listed, as others can't match. Each window of an item
-is then found by binary search, and matches on one line of both texts join into longer ones.
+is then found by binary search, as a range of places, so repeated words make no pairs. How long
+matches are is read from one more suffix array, of the hit words and the items found.
 """
 
 from __future__ import annotations
@@ -48,12 +49,11 @@ def _numbered(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np
 class SuffixArray:
     """Places of a text in the order of what follows them, to a depth of 1, 2, 4, ... words.
 
-    ``ranks[d][i]`` numbers the 2**d words from i on (0 where one is unknown) as in ``keys[d]``;
-    ``order[d]`` lists the places by rank.
+    ``ranks[d][i]`` numbers the 2**d words from i on (0 where one is unknown) as in ``keys[d]``.
     """
 
     def __init__(self, words: np.ndarray, depth: int):
-        self.ranks, self.keys, self.order, self.sorted = [words], [np.zeros(0, np.int64)], [], []
+        self.ranks, self.keys = [words], [np.zeros(0, np.int64)]
         for d in range(depth):
             ranks = self.ranks[-1]
             ahead = np.zeros(len(ranks), np.int64)
@@ -64,11 +64,6 @@ class SuffixArray:
             deeper[at] = inverse + 1
             self.ranks.append(deeper)
             self.keys.append(keys)
-        for ranks in self.ranks:
-            at = np.flatnonzero(ranks)
-            at = at[np.argsort(ranks[at], kind="stable")]
-            self.order.append(at)
-            self.sorted.append(ranks[at])
 
     def ranks_of(self, words: np.ndarray) -> list[np.ndarray]:
         """The ranks, by depth, that the places of another run of words would have; 0 if absent."""
@@ -83,23 +78,59 @@ class SuffixArray:
             out.append(np.where(found, at + 1, 0))
         return out
 
-    def search(self, others: list[np.ndarray], starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (place here, start there) where the same ``length`` words stand.
+    def search(self, others: list[np.ndarray], starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Places here ordered by the ``length`` words from each on, these words as a number, and
+        the range of places (start, end) where the words from each start there stand.
 
         Two runs of the largest known depth, one from the start and one to the end, cover them.
         """
         d = min(length.bit_length(), len(self.ranks)) - 1
-        shift = length - (1 << d)
-        starts = starts[(others[d][starts] > 0) & (others[d][starts + shift] > 0)]
-        low = np.searchsorted(self.sorted[d], others[d][starts], "left")
-        count = np.searchsorted(self.sorted[d], others[d][starts], "right") - low
-        total = np.cumsum(count)
-        here = self.order[d][np.repeat(low - total + count, count) + np.arange(total[-1] if len(total) else 0)]
-        there = np.repeat(starts, count)
-        inside = here + shift < len(self.ranks[d])
-        here, there = here[inside], there[inside]
-        same = self.ranks[d][here + shift] == others[d][there + shift]
-        return here[same], there[same]
+        shift, ranks = length - (1 << d), self.ranks[d]
+        places = np.flatnonzero((ranks[: len(ranks) - shift] > 0) & (ranks[shift:] > 0))
+        keys = ranks[places] << 32 | ranks[places + shift]
+        order = np.argsort(keys, kind="stable")
+        keys, wanted = keys[order], others[d][starts] << 32 | others[d][starts + shift]
+        return places[order], keys, np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+
+
+def _expanded(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of each range, and the index of the range that each is from."""
+    count = high - low
+    total = np.cumsum(count)
+    return np.repeat(low - total + count, count) + np.arange(total[-1] if len(total) else 0), np.repeat(np.arange(len(low)), count)
+
+
+def _covered(size: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    return np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1))[:size] > 0
+
+
+def shared_runs(text: np.ndarray, items: np.ndarray, most: int) -> np.ndarray:
+    """How many words from each place of ``text`` on stand in ``items`` too; 0 ends a run in both.
+
+    No run in ``items`` is longer than ``most``. In the order of all suffixes, the one that
+    agrees longest with a place is the nearest on either side.
+    """
+    words = np.concatenate([text, [0], items, [0]])
+    levels = [words]
+    for d in range(most.bit_length()):
+        ahead = np.append(levels[-1][1 << d :], np.zeros(min(1 << d, len(words)), np.int64))
+        levels.append(np.unique(levels[-1] << 32 | ahead, return_inverse=True)[1])
+    order = np.argsort(levels[-1], kind="stable")
+    at = np.arange(len(words))
+    before = np.maximum.accumulate(np.where(order > len(text), at, -1))
+    after = np.minimum.accumulate(np.where(order > len(text), at, len(words))[::-1])[::-1]
+    ends = np.flatnonzero(words == 0)
+    best = np.zeros(len(words), np.int64)
+    for near in (before, after):
+        one = np.flatnonzero((near >= 0) & (near < len(words)) & (order < len(text)))
+        a, b = order[one], order[near[one]]
+        same = np.zeros(len(a), np.int64)
+        for d in range(len(levels) - 1, -1, -1):
+            x, y = np.minimum(a + same, len(words) - 1), np.minimum(b + same, len(words) - 1)
+            same += (levels[d][x] == levels[d][y]).astype(np.int64) << d
+        best[a] = np.maximum(best[a], np.minimum(same, ends[np.searchsorted(ends, a)] - a))
+    return best[: len(text)]
 
 
 def _find(texts: pa.Array, items: Items, window: int) -> tuple[np.ndarray, list, list, list]:
@@ -107,31 +138,36 @@ def _find(texts: pa.Array, items: Items, window: int) -> tuple[np.ndarray, list,
     words, _, begin, counts = _numbered(texts, items.vocabulary)
     suffixes = SuffixArray(words, window.bit_length() - 1)
     others = suffixes.ranks_of(items.words)
-    here, there, length = [], [], []
+    text_of = lambda places: np.searchsorted(begin, places, "right") - 1
+    hit, longest, found = np.zeros(len(words), bool), np.zeros(len(counts), np.int64), [np.zeros((2, 0), np.int64)]
     for n in np.unique(np.minimum(items.length, window)):
         if n:
             of = np.flatnonzero(np.minimum(items.length, window) == n)
-            span = items.length[of] - n + 1
-            starts = np.repeat(items.start[of] - np.cumsum(span) + span, span) + np.arange(span.sum())
-            a, b = suffixes.search(others, starts, int(n))
-            here, there, length = [*here, a], [*there, b], [*length, np.full(len(a), n)]
-    at, other, size = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (here, there, length))
-    text, item = np.searchsorted(begin, at, "right") - 1, np.searchsorted(items.start, other, "right") - 1
-    runs, names, longest = [[] for _ in counts], [[] for _ in counts], [0] * len(counts)
-    for t in np.unique(text):
-        own = np.flatnonzero(text == t)
-        names[t] = sorted({items.names[i] for i in item[own]})
-        a = np.unique(np.stack([at[own] - begin[t], at[own] - begin[t] + size[own]]), axis=1)
-        last = np.maximum.accumulate(a[1])
-        new = np.flatnonzero(np.append(True, a[0][1:] > last[:-1]))
-        runs[t] = [{"start": int(s), "end": int(e)} for s, e in zip(a[0][new], last[np.append(new[1:], len(last)) - 1], strict=True)]
-        # consecutive windows of one item on the same line are one longer verbatim match
-        line = np.lexsort((at[own], at[own] - other[own], item[own]))
-        p, q = at[own][line], other[own][line]
-        joined = np.append(False, (np.diff(p) == 1) & (np.diff(q) == 1))
-        first = np.maximum.accumulate(np.where(joined, 0, np.arange(len(p))))
-        longest[t] = int((p - p[first] + size[own][line]).max())
-    return counts, runs, names, longest
+            starts, item = _expanded(items.start[of], items.start[of] + items.length[of] - n + 1)
+            places, keys, low, high = suffixes.search(others, starts, int(n))
+            item, low, high = np.unique(np.stack([of[item], low, high])[:, low < high], axis=1)
+            own = places[_covered(len(places), low, high)]
+            hit |= _covered(len(words), own, own + n)
+            longest[text_of(own)] = n  # lengths ascend
+            once = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(text_of(places)) != 0))[: len(places)])
+            at, which = _expanded(np.searchsorted(once, low), np.searchsorted(once, high))
+            found.append(np.unique(np.stack([text_of(places[once[at]]), item[which]]), axis=1))
+    text, item = np.concatenate(found, axis=1)
+    runs, names = [[] for _ in counts], [set() for _ in counts]
+    for t, i in zip(text.tolist(), item.tolist(), strict=True):
+        names[t].add(items.names[i])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
+    for a, b in edges.reshape(-1, 2).tolist():
+        t = int(text_of(a))
+        runs[t].append({"start": a - int(begin[t]), "end": b - int(begin[t])})
+    if (longest == window).any():
+        some = np.unique(item)
+        near = np.flatnonzero(hit | np.append(False, hit[:-1]))  # with the end of each run
+        there, _ = _expanded(items.start[some], items.start[some] + items.length[some] + 1)
+        shared = shared_runs(np.where(hit, words, 0)[near], items.words[there], int(items.length[some].max()))
+        long = shared >= window
+        np.maximum.at(longest, text_of(near[long]), shared[long])
+    return counts, runs, [sorted(n) for n in names], longest.tolist()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, text: str = "text",
