@@ -6,8 +6,10 @@ a trie: they are walked together as long as they agree, share the overlap counte
 subtree ends where the words left can't reach the overlap that similarity asks for.
 
 Equal sets count once. Of the sets behind one shingle, all are first compared with two of them
-and grouped by the links found; then every pair whose sets are still in different groups is
-compared, so no link between groups is lost and a large group of near copies stays linear.
+and grouped by the links found; one of the two has the fewest rarer shingles, as the original
+of near copies does. Then every pair whose sets are still in different groups is compared, so
+no link between groups is lost and a large group of near copies stays linear. A pair is built
+where the two sets first meet, not again at each shingle that follows on the same branch.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SLOTS = 1 << 22
 _CHUNK = 1 << 15
 # Sets compared with one other set in one trie.
 TRIE = 256
+# Shared shingles before one that are looked at for an earlier meeting of two sets.
+BEFORE = 8
 # Bits of the small and the large bitmap of a set.
 SMALL, LARGE = 256, 2048
 _MAPS = [f"m{k}" for k in range(SMALL // 64)]
@@ -168,7 +172,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
     listed = own.mapInArrow(starts, "token long, id long, n int, at int").withColumns({"low": F.min("id").over(of_token), "high": F.max("id").over(of_token)})
     listed = listed.filter("low != high").drop("low", "high")  # shingles of one set link nothing
     alike = Window.partitionBy("token", F.floor(F.log("n") * 5))  # sets of about the same size
-    listed = saved(listed.withColumns({"low": F.min("id").over(alike), "high": F.max("id").over(alike)}).distinct(), "postings")
+    listed = saved(listed.withColumns({"low": F.min_by("id", F.struct("at", "id")).over(alike), "high": F.max("id").over(alike)}).distinct(), "postings")
 
     def similar(pairs: DataFrame) -> DataFrame:
         return _verified(_may_match(pairs, sets, percent), own, sets, lambda texts: _sets(texts, shingle, levels.value), percent)
@@ -179,9 +183,11 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: s
 
     placed = listed.select("token", "id", "n", "at").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.withColumns({"least": F.min("component").over(of_token), "most": F.max("component").over(of_token)}).filter("least != most").drop("least", "most")
-    placed = saved(placed.join(sets.select("id", *_MAPS), "id"), "open")
+    earlier = Window.partitionBy("id").orderBy("at").rowsBetween(-BEFORE, -1)
+    placed = saved(placed.join(sets.select("id", *_MAPS), "id").withColumn("before", F.collect_list("token").over(earlier)), "open")
     x, y = placed.alias("x"), placed.alias("y")
-    open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _possible(percent))
+    open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _possible(percent)
+                        & ~F.arrays_overlap("x.before", "y.before"))
     rest = open_pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     more = similar(saved(rest.join(stars, ["a", "b"], "left_anti"), "rest"))
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
