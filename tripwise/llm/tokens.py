@@ -6,7 +6,8 @@ each word of 64) says where in the next level an id continues, so any token is f
 few look-ups and no block is decoded.
 
 Ids are stored as rows of one Parquet table in ascending order of the documents. Such a row
-(a segment) holds whole documents, and at most about ``SEGMENT`` ids if it holds several.
+(a segment) holds whole documents, and at most about ``SEGMENT`` ids if it holds several. It
+knows how many ids come before it in its file, so readers only add up the totals of the files.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tripwise.llm.words import hash_ranges, pieces, process_cache, text_bytes
 SEGMENT = 1 << 20
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
-_SEGMENTS = "part int, number int, first_key long, keys binary, ends binary, n_tokens long, codes binary"
+_SEGMENTS = "part int, start long, first_key long, keys binary, ends binary, n_tokens long, codes binary"
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -176,7 +177,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int |
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        cache, part, number = process_cache("tokens"), TaskContext.get().partitionId(), 0
+        cache, part, start = process_cache("tokens"), TaskContext.get().partitionId(), 0
         name = f"encoder{zlib.crc32(tokenizer.value)}"
         encoder = cache.get(name) or cache.setdefault(name, _Encoder(tokenizer.value))
         held: list[tuple] = []
@@ -184,18 +185,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int |
         def segment() -> pa.RecordBatch:
             keys, sizes, ids = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            row = [part, number, int(keys[0]), keys.astype("<i8").tobytes(), np.cumsum(sizes).astype("<i8").tobytes(), len(ids), encode_ids(ids)]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
+            row = [part, start, int(keys[0]), keys.astype("<i8").tobytes(), np.cumsum(sizes).astype("<i8").tobytes(), len(ids), encode_ids(ids)]
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)],
-                                              ["part", "number", "first_key", "keys", "ends", "n_tokens", "codes"])
+                                              ["part", "start", "first_key", "keys", "ends", "n_tokens", "codes"])
 
         for piece in pieces(batches, limit=2 << 20):
             ids, ends = encode_texts(encoder, piece.column("text"), end_id)
             keys = piece.column("key").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             held.append((keys, np.diff(ends, prepend=0), ids))
-            if sum(len(x[2]) for x in held) >= SEGMENT:
+            if (size := sum(len(x[2]) for x in held)) >= SEGMENT:
                 yield segment()
-                number += 1
+                start += size
         if held:
             yield segment()
 
@@ -212,10 +213,6 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id", with_ids: b
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row for each file
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_part"))
-    in_part = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    begins = stored.select("part", "number", F.coalesce(F.sum("n_tokens").over(in_part), F.lit(0)).alias("in_part"))
-    begins = begins.join(parts, "part").select("part", "number", (F.col("in_part") + F.col("before_part")).alias("begin"))
-
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -233,7 +230,7 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id", with_ids: b
                 yield from (out.slice(k, 2000) for k in range(0, out.num_rows, 2000))
 
     schema = "key long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    placed = stored.select("part", "number", "keys", "ends", "codes").join(begins, ["part", "number"])
-    read = placed.drop("part", "number").mapInArrow(documents, schema)
+    placed = stored.join(F.broadcast(parts), "part")  # two numbers for each file
+    read = placed.select("keys", "ends", "codes", (F.col("start") + F.col("before_part")).alias("begin")).mapInArrow(documents, schema)
     real = F.when(F.col("key") != np.iinfo(np.int64).min, F.col("key"))
     return read.withColumn("key", real).withColumnRenamed("key", key)
