@@ -86,7 +86,7 @@ class SuffixArray:
         """
         d = min(length.bit_length(), len(self.ranks)) - 1
         shift, ranks = length - (1 << d), self.ranks[d]
-        places = np.flatnonzero((ranks[: len(ranks) - shift] > 0) & (ranks[shift:] > 0))
+        places = np.flatnonzero((ranks[: max(len(ranks) - shift, 0)] > 0) & (ranks[shift:] > 0))
         keys = ranks[places] << 32 | ranks[places + shift]
         order = np.argsort(keys, kind="stable")
         keys, wanted = keys[order], others[d][starts] << 32 | others[d][starts + shift]
