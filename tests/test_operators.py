@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 
-from tripwise.operators import catalog, customers, reports, searches
+from tripwise.operators import behaviour, catalog, customers, reports, searches
 from tripwise.schemas import CATALOG, FEEDBACK, PREFERENCES_TABLE, PROFILES
 
 
@@ -83,3 +83,35 @@ def test_catalog_columns_are_named_by_position(spark, tmp_path):
     got = catalog.scan_hotel_catalog(spark, path)
     assert got.columns == ["Location", "Hotel", "Price", "Room_Size"]
     assert [tuple(r) for r in got.collect()] == [("Austin, Texas", "Cedar Lodge", Decimal("199.99"), " 1 King ")]
+
+
+def test_suggestions_count_shared_viewers_without_rows_for_hotel_pairs(spark):
+    at = "timestamp'2024-06-01 00:00:00'"
+    views = spark.range(3 * 400).selectExpr("id seq", f"{at} ts", "string(id % 3) customer_id", "'h' || id div 3 hotel_viewed")
+    hotels = spark.range(400).selectExpr("'x' Location", "'h' || id Hotel")
+    answered = spark.range(400).selectExpr("string(id) request_id", "'x' location", "'h' || id session_data")
+    out = behaviour.suggest_destination_hotels(answered, views, hotels)
+    best = sorted(f"h{i}" for i in range(400))[:5]
+    assert {(r.request_id, r.rank, r.hotel, r.co_viewers) for r in out.collect()} == {
+        (str(i), n, hotel, 3) for i in range(400) for n, hotel in enumerate(best, 1)}
+    rows = [m["value"] for m in _row_counts(out)]
+    assert rows and max(rows) < 400 * 400
+
+
+def _row_counts(df):
+    """Rows that each step of the last run of ``df`` put out."""
+    plan = df._jdf.queryExecution().executedPlan()
+    todo, found = [plan], []
+    while todo:
+        node = todo.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        metric = node.metrics().get("numOutputRows")
+        if metric.isDefined():
+            found.append({"node": name, "value": metric.get().value()})
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return found

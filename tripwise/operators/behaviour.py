@@ -8,6 +8,9 @@ then put together for each customer.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,28 +155,111 @@ def evaluate_recommendations(searches: DataFrame, views: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("searches"), hits.alias("hits"), (hits / F.count(F.lit(1))).alias("hit_rate"))
 
 
+# Last viewed hotels are dealt into this many groups; one task counts the shared viewers of a group.
+HOTEL_GROUPS = 256
+
+
+def _by_shared_viewers(wanted: DataFrame, seen: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` offers of every ``wanted`` pair of location and last viewed hotel.
+
+    Pairs of hotels that one customer saw grow with the square of what the customer saw, so they are
+    never rows. Each group of last viewed hotels gets its viewers, each with all offered hotels
+    they saw, and adds them up hotel by hotel.
+    """
+    group = F.pmod(F.xxhash64("hotel"), F.lit(HOTEL_GROUPS)).cast("int")
+    offered = offers.select("hotel").distinct().withColumn("_g", group)
+    place = F.row_number().over(Window.partitionBy("_g").orderBy("hotel")) - 1
+    numbered = offered.select("hotel", (place * HOTEL_GROUPS + F.col("_g")).alias("id"))
+
+    baskets = seen.join(numbered, "hotel").groupBy("customer_id").agg(F.collect_list("id").alias("basket"))
+    last = wanted.select(F.col("session_data").alias("hotel")).distinct()
+    viewers = seen.join(last, "hotel").groupBy("customer_id", group.alias("g")).agg(F.collect_list("hotel").alias("seen"))
+    viewers = viewers.join(baskets, "customer_id").select("g", "seen", "basket")
+
+    lists = offers.join(numbered, "hotel").groupBy("location").agg(F.sort_array(F.collect_list(F.struct("hotel", "id"))).alias("offers"))
+    asked = wanted.withColumnRenamed("session_data", "hotel").groupBy("location", group.alias("g")).agg(F.collect_list("hotel").alias("last"))
+    asked = asked.join(lists, "location").select("g", "location", "last", F.col("offers.hotel").alias("hotels"), F.col("offers.id").alias("ids"))
+
+    def count(viewers: pa.Table, asked: pa.Table) -> pa.Table:
+        return _best_offers(viewers, asked, k)
+
+    return viewers.groupBy("g").cogroup(asked.groupBy("g")).applyInArrow(
+        count, "location string, session_data string, rank int, hotel string, co_viewers long")
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of a column of lists, and where each list begins and the last ends."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).combine_chunks(), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def _best_offers(viewers: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """Rank the offers of every location and last viewed hotel of one group, ties by name."""
+    found = {name: [] for name in ("location", "session_data", "rank", "hotel", "co_viewers")}
+    offers = []
+    places = {}  # last viewed hotel: the locations it was searched with
+    for at, (last, ids) in enumerate(zip(asked["last"], asked["ids"])):
+        offers.append(ids.values.to_numpy())
+        for hotel in last.as_py():
+            places.setdefault(hotel, []).append(at)
+    size = max((ids.max() + 1 for ids in offers), default=0)
+
+    baskets, begins = _flat(viewers["basket"])
+    baskets = baskets.to_numpy()
+    names, name_begins = _flat(viewers["seen"])
+    whose = np.repeat(np.arange(len(viewers)), np.diff(name_begins))
+    coded = names.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    whose, ends = whose[np.argsort(codes, kind="stable")], np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))
+    of_hotel = {name: whose[end - n:end] for name, end, n in zip(coded.dictionary.to_pylist(), ends, np.diff(ends, prepend=0))}
+
+    for hotel, locations in places.items():
+        shared = np.zeros(size, np.int64)
+        parts, waiting = [], 0
+        for viewer in of_hotel.get(hotel, ()):
+            parts.append(baskets[begins[viewer]:begins[viewer + 1]])
+            waiting += len(parts[-1])
+            if waiting > 1_000_000:
+                shared, parts, waiting = _added(shared, parts), [], 0
+        shared = _added(shared, parts)
+        for at in locations:
+            ids = offers[at]
+            order = shared[ids] * len(ids) + np.arange(len(ids))[::-1]  # offers come sorted by name
+            best = np.argpartition(order, -k)[-k:] if len(ids) > k else np.arange(len(ids))
+            best = best[np.argsort(-order[best])]
+            row = asked["hotels"][at]
+            found["location"] += [asked["location"][at].as_py()] * len(best)
+            found["session_data"] += [hotel] * len(best)
+            found["rank"] += range(1, len(best) + 1)
+            found["hotel"] += [row[int(i)].as_py() for i in best]
+            found["co_viewers"] += shared[ids[best]].tolist()
+    return pa.table(found, schema=pa.schema([("location", pa.string()), ("session_data", pa.string()), ("rank", pa.int32()), ("hotel", pa.string()), ("co_viewers", pa.int64())]))
+
+
+def _added(shared: np.ndarray, baskets: list[np.ndarray]) -> np.ndarray:
+    if not baskets:
+        return shared
+    counts = np.bincount(np.concatenate(baskets), minlength=len(shared))
+    return shared + counts[:len(shared)]
+
+
 def suggest_destination_hotels(answered: DataFrame, views: DataFrame, hotels: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` hotels at each search's destination that most customers saw who also saw its last viewed hotel.
 
     ``answered`` comes from ``attach_last_viewed`` and carries ``location``. Without a last viewed
     hotel, all viewers of a candidate count. Suggestions are worked out once for each pair of
-    location and last viewed hotel, and only pairs that were searched are counted.
+    location and last viewed hotel that was searched.
     """
     offers = hotels.where("Location IS NOT NULL AND Hotel IS NOT NULL").select(F.col("Location").alias("location"), F.col("Hotel").alias("hotel")).distinct()
     seen = views.where("customer_id IS NOT NULL AND hotel_viewed IS NOT NULL").select("customer_id", F.col("hotel_viewed").alias("hotel")).distinct()
     wanted = answered.where(F.col("location").isNotNull()).select("location", "session_data").distinct()
 
-    # customers who saw the last viewed hotel, by location it was searched with; and what they saw there
-    companions = seen.join(wanted.where(F.col("session_data").isNotNull()), F.col("hotel") == F.col("session_data")).drop("hotel")
-    there = seen.join(offers, "hotel")
-    together = companions.join(there, ["customer_id", "location"]).groupBy("location", "session_data", "hotel").agg(F.count(F.lit(1)).alias("n"))
-    alone = seen.groupBy("hotel").agg(F.count(F.lit(1)).alias("all"))
-
-    same = (F.col("w.location") == F.col("t.location")) & (F.col("w.session_data") == F.col("t.session_data")) & (F.col("w.hotel") == F.col("t.hotel"))
-    candidates = wanted.join(offers, "location").alias("w").join(together.alias("t"), same, "left").select("w.*", "n").join(alone, "hotel", "left")
-    viewers = F.coalesce(F.when(F.col("session_data").isNull(), F.col("all")).otherwise(F.col("n")), F.lit(0))
-    place = F.row_number().over(Window.partitionBy("location", "session_data").orderBy(F.desc("co_viewers"), "hotel"))
-    best = candidates.withColumn("co_viewers", viewers).withColumn("rank", place).where(F.col("rank") <= k)
+    alone = seen.groupBy("hotel").agg(F.count(F.lit(1)).alias("n"))
+    unseen = wanted.where(F.col("session_data").isNull()).join(offers, "location").join(alone, "hotel", "left")
+    place = F.row_number().over(Window.partitionBy("location").orderBy(F.desc("co_viewers"), "hotel"))
+    popular = unseen.withColumn("co_viewers", F.coalesce("n", F.lit(0))).withColumn("rank", place).where(F.col("rank") <= k)
+    columns = ["location", "session_data", "rank", "hotel", "co_viewers"]
+    best = popular.select(*columns).unionByName(_by_shared_viewers(wanted.where(F.col("session_data").isNotNull()), seen, offers, k).select(*columns))
     lists = best.groupBy(F.col("location").alias("_loc"), F.col("session_data").alias("_last")).agg(
         F.collect_list(F.struct("rank", "hotel", "co_viewers")).alias("_best"))
     chosen = answered.join(lists, (F.col("location") == F.col("_loc")) & F.col("session_data").eqNullSafe(F.col("_last")))
