@@ -39,3 +39,7 @@ def test_as_of_lookup_reads_only_the_columns_it_needs(spark, sf001):
 def test_catalog_is_broadcast_to_the_searches(spark, sf001):
     plan = _plan(jobs.personalize_searches_minimum(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_sessions_gather_no_list_of_a_customers_hotels(spark, sf001):
+    assert "collect_" not in _plan(jobs.customer_sessions(spark, sf001))

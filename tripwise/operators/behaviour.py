@@ -52,7 +52,6 @@ def customer_sessions(searches: DataFrame, views: DataFrame, gap_minutes: float
         F.count_if(is_view).alias("views"),
         F.count_if(~is_view).alias("searches"),
         F.count_if(before).alias("_before"),
-        F.collect_set("hotel_viewed").alias("_hotels"),
     )
 
     of_customer = Window.partitionBy("customer_id").orderBy("_piece")
@@ -63,18 +62,21 @@ def customer_sessions(searches: DataFrame, views: DataFrame, gap_minutes: float
     earlier = Window.partitionBy("customer_id", "session_start").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     unasked = F.coalesce(F.sum("searches").over(earlier), F.lit(0)) == 0
     counted = joined.withColumn("_before", F.when(unasked, F.col("_before")).otherwise(0))
-    # one row per hotel; the first of a piece carries the piece's counts
-    rows = counted.select("customer_id", "session_start", "_end", "views", "searches", "_before", F.posexplode_outer("_hotels").alias("_at", "_hotel"))
-
-    def total(name):
-        return F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col(name)).otherwise(0))
-
-    return rows.groupBy("customer_id", "session_start").agg(
-        F.max("_end").alias("session_end"),
-        total("views").alias("views"),
-        total("searches").alias("searches"),
-        F.count_distinct("_hotel").alias("hotels"),
-        F.when(total("searches") > 0, total("_before")).alias("views_before_search"),
+    session = ["customer_id", "session_start"]
+    sums = counted.groupBy(*session).agg(
+        F.max("_end").alias("session_end"), F.sum("views").alias("views"), F.sum("searches").alias("searches"), F.sum("_before").alias("_before"))
+
+    # hotels find their session by the hour and piece, so that no task gets all hotels of a customer
+    piece = ["customer_id", "_b", "_piece"]
+    seen = placed.where(F.col("hotel_viewed").isNotNull()).select(*piece, "hotel_viewed").distinct()
+    hotels = seen.join(joined.select(*piece, "session_start"), piece).groupBy(*session).agg(F.count_distinct("hotel_viewed").alias("hotels"))
+    return sums.join(hotels, session, "left").select(
+        *session,
+        "session_end",
+        "views",
+        "searches",
+        F.coalesce("hotels", F.lit(0)).cast("bigint").alias("hotels"),
+        F.when(F.col("searches") > 0, F.col("_before")).alias("views_before_search"),
     )
 
 
