@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tripwise import jobs
+from tripwise.plans import answers
+from tripwise.sources.tables import read_table
 
 PYTHON_NODES = r"MapInPandas|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|PythonUDF"
 BATCH_JOBS = [
@@ -43,3 +45,9 @@ def test_catalog_is_broadcast_to_the_searches(spark, sf001):
 
 def test_sessions_gather_no_list_of_a_customers_hotels(spark, sf001):
     assert "collect_" not in _plan(jobs.customer_sessions(spark, sf001))
+
+
+def test_searches_are_spread_before_their_prompts_are_rendered(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ("searches", "hotel_views", "profiles", "preferences")]
+    above, below = _plan(answers.itinerary_prompts(*tables, parallelism=4)).split("REPARTITION_BY_NUM", 1)
+    assert "trip planner" in above and "trip planner" not in below
