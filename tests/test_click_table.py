@@ -29,3 +29,9 @@ def test_a_merge_rewrites_only_the_cells_of_its_views(spark, tmp_path):
     assert _rows(click_table.read_click_history(spark, root)) == want
     assert _rows(click_table.upsert_click_history(spark, root, increment)) == want
     assert click_table.merge_views(spark, root, increment.limit(0)) == 0
+
+
+def test_views_travel_once_to_be_merged_and_written(spark):
+    views = spark.createDataFrame([(1, datetime.datetime(2024, 1, 1), "1", "h")], SCHEMA).selectExpr("customer_id", "ts AS _b", "struct(ts, seq, hotel_viewed) AS _view")
+    plan = click_table._chunks(views, 16)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

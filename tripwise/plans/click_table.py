@@ -23,10 +23,19 @@ CUSTOMER_BUCKETS = 16
 _CHUNKS = "customer_id string, _b timestamp, _views array<struct<ts: timestamp, seq: bigint, hotel_viewed: string>>"
 
 
-def _chunks(views: DataFrame) -> DataFrame:
-    """Merge views to one sorted chunk per customer and hour; repeated views count once."""
-    merged = views.groupBy("customer_id", "_b").agg(F.collect_set("_view").alias("_views"))
-    return merged.select("customer_id", "_b", F.array_sort("_views").alias("_views"))
+def _chunks(views: DataFrame, buckets: int) -> DataFrame:
+    """Merge views to one sorted chunk per customer and hour, with its cell; repeated views count once.
+
+    Views are dealt by cell, so they travel once and each cell is written by few tasks.
+    """
+    days = F.coalesce(F.pmod(F.dayofyear("_b"), F.lit(DAY_GROUPS)), F.lit(0))
+    dealt = views.withColumns({"cell": _cell(buckets), "_days": days}).repartition("cell", "_days")
+    merged = dealt.groupBy("cell", "_days", "customer_id", "_b").agg(F.collect_set("_view").alias("_views"))
+    return merged.select("customer_id", "_b", F.array_sort("_views").alias("_views"), "cell")
+
+
+# A cell's days are dealt over this many tasks at most, so that no task gets a busy customer's whole month.
+DAY_GROUPS = 8
 
 
 def _cell(buckets: int) -> F.Column:
@@ -59,8 +68,7 @@ def merge_views(spark: SparkSession, root: str, views: DataFrame, buckets: int =
     stored = _read_cells(spark, [f"{root}/{cells[c]}" for c in touched if c in cells])
     both = new.unionByName(stored.select("customer_id", "_b", F.explode("_views").alias("_view")))
     written = f"cells/{uuid.uuid4().hex}"
-    # rebalancing gives a small cell one file and a large one several
-    _chunks(both).withColumn("cell", _cell(buckets)).hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{root}/{written}")
+    _chunks(both, buckets).write.partitionBy("cell").parquet(f"{root}/{written}", compression="zstd")
     cells |= {c: f"{written}/cell={c}" for c in touched}
     commit_snapshot(spark, f"{root}/list", spark.createDataFrame(sorted(cells.items()), "cell string, folder string").coalesce(1))
     return len(touched)
