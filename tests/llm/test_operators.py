@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.llm import decontamination, jaccard, licences, mixing, neighbours, passages, pii, quality, sharding, tokens
+from tripwise.llm import decontamination, jaccard, licences, mixing, neighbours, passages, pii, quality, sharding, tokens, words
 
 SCHEMA = "doc_id long, text string, source string, size string, spans string, _whole string"
 
@@ -298,3 +299,13 @@ def test_hashes_do_not_depend_on_neighbours():
     alone = np.concatenate([read_words(pa.array([t], pa.string())).hash for t in texts])
     assert (together.hash == alone).all()
     assert len(set(together.hash.tolist())) == len({hashlib.sha256(w.encode()).digest() for t in texts for w in _words(t)})
+
+
+def test_hashing_words_takes_little_memory_beside_the_text():
+    data, start = np.zeros(8 << 20, np.uint8), np.arange(0, 8 << 20, 64)
+    words.process_cache("powers").pop("tables", None)
+    tracemalloc.start()
+    words.hash_ranges(data, start, start + 64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 << 20

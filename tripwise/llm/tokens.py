@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripwise.llm.tables import column
 from tripwise.llm.words import hash_ranges, pieces, process_cache, text_bytes
 
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
 _SEGMENTS = "part int, start long, first_key long, keys binary, ends binary, n_tokens long, codes binary"
@@ -135,8 +135,8 @@ class _Encoder:
                 return self.encode(data, starts)
             raw = data.tobytes()
             found = []
-            for at in range(0, len(new), 4096):  # the tokeniser's results take far more memory than their ids
-                some = [raw[starts[i] : ends[i]].decode() for i in first[new[at : at + 4096]]]
+            for at in range(0, len(new), 1024):  # the tokeniser's results take far more memory than their ids
+                some = [raw[starts[i] : ends[i]].decode() for i in first[new[at : at + 1024]]]
                 found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
             self.ids = np.concatenate([self.ids.astype(kind), np.concatenate(found).astype(kind)])
@@ -190,7 +190,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int |
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)],
                                               ["part", "start", "first_key", "keys", "ends", "n_tokens", "codes"])
 
-        for piece in pieces(batches, limit=2 << 20):
+        for piece in pieces(batches, limit=1 << 19):
             ids, ends = encode_texts(encoder, piece.column("text"), end_id)
             keys = piece.column("key").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             held.append((keys, np.diff(ends, prepend=0), ids))

@@ -18,7 +18,7 @@ import pyarrow as pa
 SPACED = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 ALPHANUMERIC = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 _BASE = 0x9E3779B97F4A7C13 | 3
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240601)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
