@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import BUSINESS, nights, trip_type
@@ -115,46 +115,77 @@ def _favourite(events: DataFrame, text: str, name: str) -> DataFrame:
     return counts.groupBy("customer_id").agg(best["text"].alias(name), F.sum("n").alias("n"), F.max("last").alias("last"))
 
 
-def evaluate_recommendations(searches: DataFrame, views: DataFrame) -> DataFrame:
+# Customers with more views and searches than this are worked on hour by hour, all others as a whole.
+BUSY_CUSTOMER = 200_000
+
+
+def evaluate_recommendations(searches: DataFrame, views: DataFrame, busy_customer: int = BUSY_CUSTOMER) -> DataFrame:
     """How often the next hotel a customer views is the one recommended: the last viewed or the most viewed.
 
     Every view is numbered among the customer's views of the same hotel. The greatest number so
     far then belongs to the most viewed hotel, and among equals to the one viewed latest, so both
-    recommendations are running maxima, which add up over hours.
+    recommendations are running maxima, which add up over hours. Only customers with more than
+    ``busy_customer`` events are split into hours: it takes several shuffles, and one is enough for the others.
     """
+    known = F.col("customer_id").isNotNull()
+    views, searches = views.where(known), searches.where(known)
+    everyone = views.select("customer_id").unionAll(searches.select("customer_id"))
+    busy = F.broadcast(everyone.groupBy("customer_id").count().where(F.col("count") > busy_customer).select("customer_id"))
+    usual = _followed_at_once(searches.join(busy, "customer_id", "left_anti"), views.join(busy, "customer_id", "left_anti"))
+    followed = usual.unionByName(_followed_by_hour(searches.join(busy, "customer_id", "left_semi"), views.join(busy, "customer_id", "left_semi")))
+
+    advice = followed.select("trip_type", F.col("next.hotel").alias("outcome"), F.explode(F.array(
+        F.struct(F.lit("last_viewed").alias("strategy"), F.col("last.hotel").alias("hotel")),
+        F.struct(F.lit("most_viewed").alias("strategy"), F.col("most.hotel").alias("hotel")),
+    )).alias("r")).where(F.col("outcome").isNotNull() & F.col("r.hotel").isNotNull())
+    hits = F.count_if(F.col("r.hotel") == F.col("outcome"))
+    return advice.groupBy(F.col("r.strategy").alias("strategy"), "trip_type").agg(
+        F.count(F.lit(1)).alias("searches"), hits.alias("hits"), (hits / F.count(F.lit(1))).alias("hit_rate"))
+
+
+def _marked(events: DataFrame, group: list[str], earlier: Column) -> DataFrame:
+    """Add each view as ``_view``, and as ``_times`` with its number among views of its hotel, ``earlier`` ones included."""
+    rank = F.row_number().over(Window.partitionBy(*group, "_k", "hotel_viewed").orderBy("ts", "seq"))
+    is_view, hotel = F.col("_k") == VIEW, F.col("hotel_viewed").alias("hotel")
+    times = F.when(is_view & F.col("hotel_viewed").isNotNull(), F.struct((earlier + F.col("_rank")).alias("n"), "ts", "seq", hotel))
+    marked = events.withColumn("_rank", rank).withColumns({"_view": F.when(is_view, F.struct("ts", "seq", hotel)), "_times": times})
+    return marked.select(*group, "ts", "_k", "guests", "_view", "_times")
+
+
+def _near(marked: DataFrame, group: list[str]) -> DataFrame:
+    """Searches with the last view, the most viewed hotel and the next view within their ``group``."""
+    forward = Window.partitionBy(*group).orderBy("ts", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy(*group).orderBy(F.desc("ts"), F.desc("_k")).rowsBetween(Window.unboundedPreceding, 0)
+    near = marked.withColumns({"_last": F.max("_view").over(forward), "_most": F.max("_times").over(forward), "_next": F.min("_view").over(backward)})
+    return near.where(F.col("_k") == SEARCH)
+
+
+def _followed_at_once(searches: DataFrame, views: DataFrame) -> DataFrame:
+    """Each search's trip type, ``last``, ``most`` and ``next`` view, all events of a customer in one group."""
+    seen = views.select("customer_id", "ts", "seq", "hotel_viewed", F.lit(VIEW).alias("_k"))
+    asked = searches.select("customer_id", "ts", "request_id", "guests", F.lit(SEARCH).alias("_k"))
+    # copies have the same customer, so they are found without another shuffle
+    events = seen.unionByName(asked, allowMissingColumns=True).repartition("customer_id").dropDuplicates(["customer_id", "_k", "seq", "request_id"])
+    near = _near(_marked(events, ["customer_id"], F.lit(0).cast("bigint")), ["customer_id"])
+    return near.select(trip_type().alias("trip_type"), F.col("_last").alias("last"), F.col("_most").alias("most"), F.col("_next").alias("next"))
+
+
+def _followed_by_hour(searches: DataFrame, views: DataFrame) -> DataFrame:
+    """The same, with each customer's hours worked on in parallel."""
     events = _events(searches, views, "guests")
     hour = ["customer_id", "_b"]
     of_hotel = Window.partitionBy("customer_id", "hotel_viewed").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     named = events.where((F.col("_k") == VIEW) & F.col("hotel_viewed").isNotNull())
     earlier = named.groupBy(*hour, "hotel_viewed").agg(F.count(F.lit(1)).alias("n")).select(
         *hour, "hotel_viewed", F.coalesce(F.sum("n").over(of_hotel), F.lit(0)).alias("_n"))
-    rank = F.row_number().over(Window.partitionBy(*hour, "_k", "hotel_viewed").orderBy("ts", "seq"))
-    view = F.when(F.col("_k") == VIEW, F.struct("ts", "seq", F.col("hotel_viewed").alias("hotel")))
-    times = F.when(F.col("_n").isNotNull(), F.struct((F.col("_n") + F.col("_rank")).alias("n"), "ts", "seq", F.col("hotel_viewed").alias("hotel")))
-    marked = events.withColumn("_rank", rank).join(earlier, [*hour, "hotel_viewed"], "left").withColumns({"_view": view, "_times": times})
-    marked = marked.select(*hour, "ts", "_k", "seq", "guests", "_view", "_times")
-
-    forward = Window.partitionBy(*hour).orderBy("ts", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    backward = Window.partitionBy(*hour).orderBy(F.desc("ts"), F.desc("_k")).rowsBetween(Window.unboundedPreceding, 0)
-    near = marked.withColumns({"_last": F.max("_view").over(forward), "_most": F.max("_times").over(forward), "_next": F.min("_view").over(backward)})
-    near = near.where(F.col("_k") == SEARCH)
+    marked = _marked(events.join(earlier, [*hour, "hotel_viewed"], "left"), hour, F.col("_n"))
 
     hours = marked.groupBy(*hour).agg(F.max("_view").alias("last"), F.max("_times").alias("most"), F.min("_view").alias("next"))
     before = Window.partitionBy("customer_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("customer_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     far = hours.select(*hour, F.max("last").over(before).alias("last"), F.max("most").over(before).alias("most"), F.min("next").over(after).alias("next"))
-
-    known = near.join(far, hour, "left").select(
-        trip_type().alias("trip_type"),
-        F.coalesce("_next", "next")["hotel"].alias("outcome"),
-        F.explode(F.array(
-            F.struct(F.lit("last_viewed").alias("strategy"), F.coalesce("_last", "last")["hotel"].alias("hotel")),
-            F.struct(F.lit("most_viewed").alias("strategy"), F.greatest("_most", "most")["hotel"].alias("hotel")),
-        )).alias("r"),
-    ).where(F.col("outcome").isNotNull() & F.col("r.hotel").isNotNull())
-    hits = F.count_if(F.col("r.hotel") == F.col("outcome"))
-    return known.groupBy(F.col("r.strategy").alias("strategy"), "trip_type").agg(
-        F.count(F.lit(1)).alias("searches"), hits.alias("hits"), (hits / F.count(F.lit(1))).alias("hit_rate"))
+    return _near(marked, hour).join(far, hour, "left").select(
+        trip_type().alias("trip_type"), F.coalesce("_last", "last").alias("last"), F.greatest("_most", "most").alias("most"), F.coalesce("_next", "next").alias("next"))
 
 
 # Last viewed hotels are dealt into this many groups; one task counts the shared viewers of a group.
