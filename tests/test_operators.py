@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from tripwise.operators import behaviour, catalog, customers, reports, searches
 from tripwise.schemas import CATALOG, FEEDBACK, PREFERENCES_TABLE, PROFILES
@@ -115,3 +116,24 @@ def _row_counts(df):
         children = node.children()
         todo += [children.apply(i) for i in range(children.size())]
     return found
+
+
+def test_searches_of_a_busy_customer_are_joined_in_many_tasks(spark):
+    searches = spark.sql("SELECT 'r' || id request_id, CASE WHEN id < 90 THEN 'busy' WHEN id < 95 THEN 'b' || id END customer_id FROM range(100)")
+    profiles = spark.sql("SELECT customer_id, 40 customer_age, 'f' customer_gender, 'x' customer_home, 'gold' customer_hotel_loyalty, "
+                         "'none' customer_flight_loyalty FROM VALUES ('busy'), ('b91') p(customer_id)")
+    preferences = spark.sql("SELECT customer_id, 'sea' preferred_travel_type, 'golf' preferred_activities, 'spa' preferred_perks FROM VALUES ('b91'), ('b92') p(customer_id)")
+    busy = customers.busy_customers(searches, 50)
+    assert [r.customer_id for r in busy.collect()] == ["busy"]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = customers.attach_customer(searches, profiles, preferences, busy)
+        places = joined.where("customer_id = 'busy'").select(F.spark_partition_id()).distinct().count()
+        plain = customers.attach_customer(searches, profiles, preferences)
+        assert places > 1 and sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
