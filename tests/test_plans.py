@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tripwise import jobs
+from tripwise.operators import ingest
 from tripwise.plans import answers
 from tripwise.sources.tables import read_table
 
@@ -51,3 +52,9 @@ def test_searches_are_spread_before_their_prompts_are_rendered(spark, sf001):
     tables = [read_table(spark, sf001, name) for name in ("searches", "hotel_views", "profiles", "preferences")]
     above, below = _plan(answers.itinerary_prompts(*tables, parallelism=4)).split("REPARTITION_BY_NUM", 1)
     assert "trip planner" in above and "trip planner" not in below
+
+
+def test_payloads_are_parsed_once_whatever_is_selected_by_kind(spark, sf001):
+    classified = ingest.classify(read_table(spark, sf001, "topic_log"))
+    parsed = _plan(classified).count("VariantExpressionEvalUtils.parseJson")
+    assert parsed and _plan(ingest.typed_searches(classified)).count("VariantExpressionEvalUtils.parseJson") == parsed
