@@ -58,3 +58,8 @@ def test_payloads_are_parsed_once_whatever_is_selected_by_kind(spark, sf001):
     classified = ingest.classify(read_table(spark, sf001, "topic_log"))
     parsed = _plan(classified).count("VariantExpressionEvalUtils.parseJson")
     assert parsed and _plan(ingest.typed_searches(classified)).count("VariantExpressionEvalUtils.parseJson") == parsed
+
+
+def test_replay_never_moves_offer_lists_with_their_searches(spark, sf001):
+    last_join = re.search(r"Join \[([^\]]*)\]", _plan(jobs.replay_searches(spark, sf001)))[1]
+    assert "_changed_at" in last_join

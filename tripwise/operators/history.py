@@ -50,24 +50,37 @@ def _last_change(searches: DataFrame, changes: DataFrame, search_key: str, chang
     return found.select(*[F.col(c if c in ("request_id", "seq", "ts") else f"_of_{c}").alias(c) for c in searches.columns], F.col("viewed_at").alias("_changed_at"))
 
 
-def attach_hotels_of_the_time(searches: DataFrame, listings: DataFrame, work_dir: str) -> DataFrame:
-    """Add ``hotels``: the offers at each search's exact location that were in force at its time.
-
-    ``listings`` are the ``validity_periods`` of the catalog. A location's list changes when a
-    period begins or ends. Each search finds the last such moment, and a list is built once for every
-    moment that some search needs. The moments found are written below ``work_dir``, since they
-    are read twice.
-    """
+def _placed_in_time(searches: DataFrame, listings: DataFrame, path: str) -> DataFrame:
+    """Add ``_changed_at``: when the offers at each search's location last changed. Written to ``path``, since it is read twice."""
     turns = listings.select("Location", F.explode(F.array("valid_from", "valid_to")).alias("ts")).where(F.col("ts").isNotNull())
     found = _last_change(searches, turns, "location", "Location")
-    found.write.parquet(f"{work_dir}/moments")
-    placed = searches.sparkSession.read.schema(found.schema).parquet(f"{work_dir}/moments")
+    found.write.parquet(path)
+    return searches.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def _offers_since(placed: DataFrame, listings: DataFrame) -> DataFrame:
+    """The list of offers in force from each moment that some search needs: _at, _since, _offers."""
     needed = placed.where(F.col("_changed_at").isNotNull()).select(F.col("location").alias("_at"), F.col("_changed_at").alias("_since")).distinct()
     in_force = (F.col("_at") == F.col("Location")) & (F.col("valid_from") <= F.col("_since")) & F.coalesce(F.col("_since") < F.col("valid_to"), F.lit(True))
-    offers = needed.join(listings, in_force).groupBy("_at", "_since").agg(F.sort_array(F.collect_list(F.struct("Hotel", "Price", "Room_Size", "Location"))).alias("_offers"))
+    return needed.join(listings, in_force).groupBy("_at", "_since").agg(F.sort_array(F.collect_list(F.struct("Hotel", "Price", "Room_Size", "Location"))).alias("_offers"))
+
+
+def _with_offers(placed: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add ``hotels`` to searches with their location and ``_changed_at``."""
     shaped = F.transform("_offers", lambda r: offer_struct(r["Location"], r["Hotel"], price_text(r["Price"]), r["Room_Size"])).cast(OFFERS)
     joined = placed.join(offers, (F.col("location") == F.col("_at")) & (F.col("_changed_at") == F.col("_since")), "left")
-    return joined.select(*searches.columns, F.coalesce(shaped, F.array().cast(OFFERS)).alias("hotels"))
+    return joined.withColumn("hotels", F.coalesce(shaped, F.array().cast(OFFERS)))
+
+
+def attach_hotels_of_the_time(searches: DataFrame, listings: DataFrame, work_dir: str) -> DataFrame:
+    """Add ``hotels``: the offers at each search's exact location that were in force at its time.
+
+    ``listings`` are the ``validity_periods`` of the catalog. A location's list changes when a
+    period begins or ends. Each search finds the last such moment, and a list is built once for every
+    moment that some search needs. The moments found are written below ``work_dir``.
+    """
+    placed = _placed_in_time(searches, listings, f"{work_dir}/moments")
+    return _with_offers(placed, _offers_since(placed, listings)).select(*searches.columns, "hotels")
 
 
 def attach_state_of_the_time(searches: DataFrame, changes: DataFrame, fields: list[str], name: str, schema) -> DataFrame:
@@ -91,12 +104,15 @@ def replay_searches(searches: DataFrame, views: DataFrame, listing_changes: Data
     # each lookup starts from the searches themselves: one on top of another would repeat those below it
     placed, asked = searches.select("request_id", "seq", "ts", "location"), searches.select("request_id", "seq", "ts", "customer_id")
     validity_periods(listing_changes, "listing_id", LISTING_FIELDS).write.parquet(f"{work_dir}/listings")
-    hotels = attach_hotels_of_the_time(placed, searches.sparkSession.read.parquet(f"{work_dir}/listings"), work_dir)
+    listings = searches.sparkSession.read.parquet(f"{work_dir}/listings")
+    moments = _placed_in_time(placed, listings, f"{work_dir}/moments")
     profiles = attach_state_of_the_time(asked, profile_changes, PROFILE_FIELDS, "customer_profile", PROFILE)
     preferences = attach_state_of_the_time(asked, preference_changes, PREFERENCE_FIELDS, "customer_history", PREFERENCES)
-    for part, name in ((hotels, "hotels"), (profiles, "customer_profile"), (preferences, "customer_history")):
-        seen = seen.join(part.select("request_id", name), "request_id")
-    return seen
+    for part, names in ((moments, ("location", "_changed_at")), (profiles, ("customer_profile",)), (preferences, ("customer_history",))):
+        seen = seen.join(part.select("request_id", *names), "request_id")
+    # lists of offers are far longer than the rest of a row, so they are joined last and never moved with a search
+    return _with_offers(seen, _offers_since(moments, listings)).select(
+        "request_id", "customer_id", "trip_type", "session_data", "hotels", "customer_profile", "customer_history")
 
 
 MAINTAIN_CATALOG_HISTORY_SQL = """
